@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.geography import region_key, state_key
 from quayside.operators import scopes as sc
 from quayside.operators.scopes import DEFAULT_SCOPES, DEFAULT_YEARS, MONTH, YEAR, Scope
+from quayside.plans.fact_sql import PORT_CALL_FACT_CTE
 from quayside.plans.facts import cargo_fact_from, port_call_fact_from
 from quayside.schemas import CARGO_FACT, PORT_CALL_FACT
 
@@ -114,3 +115,60 @@ def sql_over_facts(spark: SparkSession, root: str) -> DataFrame:
     """Register both facts as SQL views and answer the monthly report in SQL."""
     register_fact_views(spark, root)
     return spark.sql(monthly_report_sql())
+
+
+# --- Checks in portable SQL (DuckDB dialect) over the input tables ---------
+
+
+# The monthly report for Ceará, Nordeste and Brasil in 2021 and 2023.
+MONTHLY_REPORT_CHECK_SQL = f"""
+WITH {PORT_CALL_FACT_CTE},
+scoped AS (
+    SELECT 'Ceará' AS localidade, * FROM atracacao_fato WHERE sguf = 'CE'
+    UNION ALL SELECT 'Nordeste' AS localidade, * FROM atracacao_fato WHERE regiao_geografica = 'Nordeste'
+    UNION ALL SELECT 'Brasil' AS localidade, * FROM atracacao_fato
+),
+grouped AS (
+    SELECT localidade, ano_inicio_operacao, mes_inicio_operacao, count(*) AS n,
+           CAST(sum(tempo_espera_atracacao) AS DOUBLE) / count(tempo_espera_atracacao) AS mean_wait,
+           CAST(sum(tempo_atracado) AS DOUBLE) / count(tempo_atracado) AS mean_berthed
+    FROM scoped WHERE ano_inicio_operacao IS NOT NULL
+    GROUP BY localidade, ano_inicio_operacao, mes_inicio_operacao
+),
+changed AS (
+    SELECT *, n - lag(n) OVER (PARTITION BY localidade, mes_inicio_operacao ORDER BY ano_inicio_operacao) AS change
+    FROM grouped
+)
+SELECT localidade, CAST(n AS BIGINT) AS numero_de_atracacoes,
+       CAST(change AS BIGINT) AS variacao_num_atracacao_ano_anterior,
+       mean_wait AS tempo_medio_de_espera, mean_berthed AS tempo_medio_atracado,
+       CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao
+FROM changed WHERE ano_inicio_operacao IN (2021, 2023)
+"""
+
+# Every state, region and the country, all years.
+REPORT_ALL_SCOPES_CHECK_SQL = f"""
+WITH {PORT_CALL_FACT_CTE},
+keyed AS (
+    SELECT NULLIF(upper(trim(sguf)), '') AS state, NULLIF(lower(trim(regiao_geografica)), '') AS region, *
+    FROM atracacao_fato WHERE ano_inicio_operacao IS NOT NULL
+),
+scoped AS (
+    SELECT 'state' AS scope_type, state AS scope, * FROM keyed WHERE state IS NOT NULL
+    UNION ALL SELECT 'region' AS scope_type, region AS scope, * FROM keyed WHERE region IS NOT NULL
+    UNION ALL SELECT 'country' AS scope_type, 'Brasil' AS scope, * FROM keyed
+),
+grouped AS (
+    SELECT scope_type, scope, ano_inicio_operacao, mes_inicio_operacao, count(*) AS calls,
+           CAST(sum(tempo_espera_atracacao) AS DOUBLE) / count(tempo_espera_atracacao) AS mean_wait,
+           CAST(sum(tempo_atracado) AS DOUBLE) / count(tempo_atracado) AS mean_berthed
+    FROM scoped GROUP BY scope_type, scope, ano_inicio_operacao, mes_inicio_operacao
+)
+SELECT scope_type, scope, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, CAST(calls AS BIGINT) AS calls,
+       CAST(calls - lag(calls) OVER (PARTITION BY scope_type, scope, mes_inicio_operacao
+                                     ORDER BY ano_inicio_operacao) AS BIGINT) AS change,
+       mean_wait, mean_berthed
+FROM grouped
+"""
