@@ -141,6 +141,7 @@ def call_tags(calls: DataFrame) -> DataFrame:
         F.col("sguf"),
         F.col("regiao_geografica").alias("_call_region"),
         F.lit(0).alias("_call_spread"),
+        F.lit(True).alias("_call_matched"),
     )
 
 
@@ -159,13 +160,16 @@ def with_call_tags(cargo: DataFrame, calls: DataFrame, key: str = "id_atracacao"
         & (left[key] == right["_call_id"])
         & (left["_spread"] == right["_call_spread"])
     )
-    return left.join(right, cond, "left").drop("_call_year", "_call_id", "_call_spread", "_spread")
+    joined = left.join(right, cond, "left").drop("_call_year", "_call_id", "_call_spread", "_spread")
+    return joined.withColumn("call_matched", F.coalesce(F.col("_call_matched"), F.lit(False))).drop(
+        "_call_matched"
+    )
 
 
 def cargo_fact_rows(
     cargo: DataFrame, items: DataFrame, calls: DataFrame, key: str = "id_atracacao"
 ) -> DataFrame:
-    """Cargo fact with helper columns ``item_matched`` and ``_call_region``."""
+    """Cargo fact with helper columns ``item_matched``, ``call_matched`` and ``_call_region``."""
     expanded = with_container_items(typed_cargo(cargo), items)
     return with_call_tags(expanded, calls, key)
 
