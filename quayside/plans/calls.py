@@ -18,6 +18,7 @@ from quayside.functions.parsing import hours_between, parse_timestamp
 from quayside.operators import scopes as sc
 from quayside.operators.ranking import nearest_rank_quantiles
 from quayside.operators.scopes import DEFAULT_SCOPES, MONTH, YEAR
+from quayside.plans.fact_sql import PORT_CALL_FACT_CTE, ts_sql
 from quayside.plans.facts import port_call_fact_from
 from quayside.sources.tables import read_table
 
@@ -449,3 +450,153 @@ def sample_calls_by_state(spark: SparkSession, root: str, fraction: float = 0.01
     picked = at_edge.select("*", rank.alias("r")).where(F.col("r") <= F.col("need"))
     cols = ["state", "id_atracacao", "source_year", "cdtup", "data_chegada"]
     return below.select(*cols).unionByName(picked.select(*cols))
+
+
+# --- Checks in portable SQL (DuckDB dialect) over the input tables ---------
+
+_DATED = f"WITH {PORT_CALL_FACT_CTE}, dated AS (SELECT * FROM atracacao_fato WHERE ano_inicio_operacao IS NOT NULL)"
+
+_IMO_VALID = (
+    "(regexp_full_match(numero_imo, '[1-9][0-9]{6}') AND "
+    "(7 * CAST(substr(numero_imo, 1, 1) AS INTEGER) + 6 * CAST(substr(numero_imo, 2, 1) AS INTEGER)"
+    " + 5 * CAST(substr(numero_imo, 3, 1) AS INTEGER) + 4 * CAST(substr(numero_imo, 4, 1) AS INTEGER)"
+    " + 3 * CAST(substr(numero_imo, 5, 1) AS INTEGER) + 2 * CAST(substr(numero_imo, 6, 1) AS INTEGER)) % 10"
+    " = CAST(substr(numero_imo, 7, 1) AS INTEGER))"
+)
+
+# Yearly berthings per nationality code and share of the year.
+NATIONALITY_SHARE_CHECK_SQL = f"""{_DATED},
+g AS (SELECT ano_inicio_operacao, nacionalidade_do_armador, count(*) AS calls FROM dated GROUP BY ALL)
+SELECT CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, nacionalidade_do_armador,
+       CAST(calls AS BIGINT) AS calls,
+       CAST(calls AS DOUBLE) / sum(calls) OVER (PARTITION BY ano_inicio_operacao) AS share
+FROM g"""
+
+# Yearly berthings per region and navigation type with shares.
+NAVIGATION_MIX_CHECK_SQL = f"""{_DATED},
+g AS (SELECT NULLIF(lower(trim(regiao_geografica)), '') AS region, ano_inicio_operacao,
+             tipo_de_navegacao_da_atracacao, count(*) AS calls
+      FROM dated GROUP BY ALL)
+SELECT region, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, tipo_de_navegacao_da_atracacao,
+       CAST(calls AS BIGINT) AS calls,
+       CAST(calls AS DOUBLE) / sum(calls) OVER (PARTITION BY region, ano_inicio_operacao) AS share
+FROM g WHERE region IS NOT NULL"""
+
+# Exact distinct valid vessels per port and month.
+DISTINCT_VESSELS_CHECK_SQL = f"""{_DATED}
+SELECT cdtup, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao,
+       CAST(count(DISTINCT numero_imo) AS BIGINT) AS vessels, CAST(count(*) AS BIGINT) AS calls
+FROM dated WHERE cdtup IS NOT NULL AND {_IMO_VALID}
+GROUP BY cdtup, ano_inicio_operacao, mes_inicio_operacao"""
+
+# Nearest-rank median and 90th percentile of the wait per port and year.
+WAIT_QUANTILES_CHECK_SQL = f"""{_DATED},
+v AS (SELECT cdtup, ano_inicio_operacao, tempo_espera_atracacao AS w FROM dated
+      WHERE cdtup IS NOT NULL AND tempo_espera_atracacao IS NOT NULL),
+r AS (SELECT *, count(*) OVER (PARTITION BY cdtup, ano_inicio_operacao ORDER BY w
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             count(*) OVER (PARTITION BY cdtup, ano_inicio_operacao) AS n FROM v)
+SELECT cdtup, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(max(n) AS BIGINT) AS n,
+       min(w) FILTER (WHERE cum * 2 >= n) AS p50_wait, min(w) FILTER (WHERE cum * 10 >= n * 9) AS p90_wait
+FROM r GROUP BY cdtup, ano_inicio_operacao"""
+
+# Yearly calls, waits and time at berth per berth.
+BERTH_WAIT_STATS_CHECK_SQL = f"""{_DATED}
+SELECT id_berco, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(count(*) AS BIGINT) AS calls,
+       CAST(sum(tempo_espera_atracacao) AS DOUBLE) / count(tempo_espera_atracacao) AS mean_wait,
+       max(tempo_espera_atracacao) AS max_wait,
+       CAST(sum(tempo_atracado) AS DOUBLE) / count(tempo_atracado) AS mean_berthed,
+       CAST(count(*) FILTER (WHERE tempo_espera_atracacao IS NULL) AS BIGINT) AS outliers
+FROM dated WHERE id_berco IS NOT NULL GROUP BY id_berco, ano_inicio_operacao"""
+
+# Monthly calls per port with change on the previous available year.
+PORT_MONTHLY_CALLS_CHECK_SQL = f"""{_DATED},
+g AS (SELECT cdtup, ano_inicio_operacao, mes_inicio_operacao, count(*) AS calls,
+             CAST(sum(tempo_espera_atracacao) AS DOUBLE) / count(tempo_espera_atracacao) AS mean_wait,
+             CAST(sum(tempo_atracado) AS DOUBLE) / count(tempo_atracado) AS mean_berthed,
+             max(tempo_espera_atracacao) AS max_wait
+      FROM dated WHERE cdtup IS NOT NULL GROUP BY ALL)
+SELECT cdtup, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, CAST(calls AS BIGINT) AS calls,
+       CAST(calls - lag(calls) OVER (PARTITION BY cdtup, mes_inicio_operacao ORDER BY ano_inicio_operacao) AS BIGINT) AS change,
+       mean_wait, mean_berthed, max_wait
+FROM g"""
+
+# Each state's share of the country's monthly berthings.
+STATE_SHARE_OF_COUNTRY_CHECK_SQL = f"""{_DATED},
+g AS (SELECT NULLIF(upper(trim(sguf)), '') AS state, ano_inicio_operacao, mes_inicio_operacao, count(*) AS calls
+      FROM dated GROUP BY ALL),
+c AS (SELECT *, sum(calls) OVER (PARTITION BY ano_inicio_operacao, mes_inicio_operacao) AS country_calls FROM g)
+SELECT state, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, CAST(calls AS BIGINT) AS calls,
+       CAST(country_calls AS BIGINT) AS country_calls, CAST(calls AS DOUBLE) / country_calls AS share
+FROM c WHERE state IS NOT NULL"""
+
+# Arrivals per port by ISO weekday and hour.
+WEEKDAY_HOUR_PROFILE_CHECK_SQL = f"""
+WITH a AS (SELECT cdtup, {ts_sql('data_chegada')} AS arrival FROM port_calls)
+SELECT cdtup, CAST(isodow(arrival) AS INTEGER) AS weekday, CAST(hour(arrival) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS arrivals
+FROM a WHERE cdtup IS NOT NULL AND arrival IS NOT NULL GROUP BY ALL"""
+
+# Year-to-date berthings for the three report scopes, every month of 2021-2023.
+YTD_CALLS_CHECK_SQL = f"""{_DATED},
+scoped AS (
+    SELECT 'Ceará' AS localidade, ano_inicio_operacao, mes_inicio_operacao FROM dated WHERE sguf = 'CE'
+    UNION ALL SELECT 'Nordeste', ano_inicio_operacao, mes_inicio_operacao FROM dated WHERE regiao_geografica = 'Nordeste'
+    UNION ALL SELECT 'Brasil', ano_inicio_operacao, mes_inicio_operacao FROM dated),
+g AS (SELECT localidade, ano_inicio_operacao AS y, mes_inicio_operacao AS m, count(*) AS n FROM scoped GROUP BY ALL),
+grid AS (SELECT l.localidade, y.y, m.m FROM (VALUES ('Ceará'), ('Nordeste'), ('Brasil')) l(localidade),
+         range(2021, 2024) y(y), range(1, 13) m(m)),
+j AS (SELECT grid.localidade, grid.y, grid.m, coalesce(g.n, 0) AS calls FROM grid
+      LEFT JOIN g ON g.localidade = grid.localidade AND g.y = grid.y AND g.m = grid.m)
+SELECT localidade, CAST(y AS INTEGER) AS ano_inicio_operacao, CAST(m AS INTEGER) AS mes_inicio_operacao,
+       CAST(calls AS BIGINT) AS calls,
+       CAST(sum(calls) OVER (PARTITION BY localidade, y ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS calls_ytd
+FROM j"""
+
+# Berthings per state in each month of 2021-2023 and over the trailing twelve months.
+ROLLING_12M_CALLS_CHECK_SQL = f"""{_DATED},
+g AS (SELECT NULLIF(upper(trim(sguf)), '') AS state, ano_inicio_operacao * 12 + mes_inicio_operacao - 1 AS idx,
+             count(*) AS n FROM dated GROUP BY ALL),
+s AS (SELECT DISTINCT state FROM g WHERE state IS NOT NULL),
+grid AS (SELECT s.state, i.idx FROM s, range(2021 * 12, 2023 * 12 + 12) i(idx))
+SELECT grid.state, CAST(grid.idx // 12 AS INTEGER) AS ano_inicio_operacao, CAST(grid.idx % 12 + 1 AS INTEGER) AS mes_inicio_operacao,
+       CAST(coalesce(sum(g.n) FILTER (WHERE g.idx = grid.idx), 0) AS BIGINT) AS calls,
+       CAST(coalesce(sum(g.n), 0) AS BIGINT) AS calls_12m
+FROM grid LEFT JOIN g ON g.state = grid.state AND g.idx BETWEEN grid.idx - 11 AND grid.idx
+GROUP BY grid.state, grid.idx"""
+
+# Berthings per state and year with one column per month.
+CALLS_PIVOT_BY_MONTH_CHECK_SQL = f"""{_DATED},
+k AS (SELECT NULLIF(upper(trim(sguf)), '') AS state, ano_inicio_operacao AS y, mes_inicio_operacao AS m FROM dated),
+s AS (SELECT DISTINCT state FROM k WHERE state IS NOT NULL),
+grid AS (SELECT s.state, y.y FROM s, range(2021, 2024) y(y))
+SELECT grid.state, CAST(grid.y AS INTEGER) AS ano_inicio_operacao,
+       {", ".join(f"CAST(count(k.m) FILTER (WHERE k.m = {m}) AS BIGINT) AS m{m:02d}" for m in range(1, 13))},
+       CAST(count(k.m) AS BIGINT) AS total
+FROM grid LEFT JOIN k ON k.state = grid.state AND k.y = grid.y
+GROUP BY grid.state, grid.y"""
+
+# Seasonal index of berthings per state and calendar month over 2021-2023.
+SEASONAL_INDEX_CHECK_SQL = f"""{_DATED},
+k AS (SELECT NULLIF(upper(trim(sguf)), '') AS state, mes_inicio_operacao AS m FROM dated
+      WHERE ano_inicio_operacao BETWEEN 2021 AND 2023),
+s AS (SELECT DISTINCT state FROM k WHERE state IS NOT NULL),
+grid AS (SELECT s.state, m.m FROM s, range(1, 13) m(m)),
+c AS (SELECT grid.state, grid.m, count(k.m) AS calls FROM grid LEFT JOIN k ON k.state = grid.state AND k.m = grid.m
+      GROUP BY grid.state, grid.m)
+SELECT state, CAST(m AS INTEGER) AS month, CAST(calls AS BIGINT) AS calls,
+       (CAST(calls AS DOUBLE) / 3) / (CAST(sum(calls) OVER (PARTITION BY state) AS DOUBLE) / 36) AS "index"
+FROM c"""
+
+# Berthings whose wait exceeds their port-year mean by more than three deviations.
+WAIT_OUTLIERS_CHECK_SQL = f"""{_DATED},
+v AS (SELECT id_atracacao, source_year, cdtup, ano_inicio_operacao, tempo_espera_atracacao AS wait FROM dated
+      WHERE cdtup IS NOT NULL AND tempo_espera_atracacao IS NOT NULL),
+s AS (SELECT *, avg(CAST(wait AS DOUBLE)) OVER (PARTITION BY cdtup, ano_inicio_operacao) AS port_mean,
+             stddev_pop(CAST(wait AS DOUBLE)) OVER (PARTITION BY cdtup, ano_inicio_operacao) AS port_sd FROM v)
+SELECT id_atracacao, source_year, cdtup, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, wait,
+       port_mean, port_sd, (CAST(wait AS DOUBLE) - port_mean) / port_sd AS z
+FROM s WHERE port_sd > 0 AND CAST(wait AS DOUBLE) > port_mean + 3 * port_sd"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import fact_sql, facts, reports
+from quayside.plans import calls, fact_sql, facts, reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -18,9 +18,29 @@ CASES = {
 }
 
 
+CASES.update(
+    {
+        "nationality_share": (calls.nationality_share, calls.NATIONALITY_SHARE_CHECK_SQL),
+        "navigation_mix": (calls.navigation_mix, calls.NAVIGATION_MIX_CHECK_SQL),
+        "distinct_vessels": (calls.distinct_vessels, calls.DISTINCT_VESSELS_CHECK_SQL),
+        "wait_quantiles": (calls.wait_quantiles, calls.WAIT_QUANTILES_CHECK_SQL),
+        "berth_wait_stats": (calls.berth_wait_stats, calls.BERTH_WAIT_STATS_CHECK_SQL),
+        "port_monthly_calls": (calls.port_monthly_calls, calls.PORT_MONTHLY_CALLS_CHECK_SQL),
+        "state_share_of_country": (calls.state_share_of_country, calls.STATE_SHARE_OF_COUNTRY_CHECK_SQL),
+        "weekday_hour_profile": (calls.weekday_hour_profile, calls.WEEKDAY_HOUR_PROFILE_CHECK_SQL),
+        "ytd_calls": (calls.ytd_calls, calls.YTD_CALLS_CHECK_SQL),
+        "rolling_12m_calls": (calls.rolling_12m_calls, calls.ROLLING_12M_CALLS_CHECK_SQL),
+        "calls_pivot_by_month": (calls.calls_pivot_by_month, calls.CALLS_PIVOT_BY_MONTH_CHECK_SQL),
+        "seasonal_index": (calls.seasonal_index, calls.SEASONAL_INDEX_CHECK_SQL),
+        "wait_outliers": (calls.wait_outliers, calls.WAIT_OUTLIERS_CHECK_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_dir, sample, name):
     build, sql = CASES[name]
     root = f"{data_dir}/{sample}"
     assert_same_rows(build(spark, root), root, sql)
+
