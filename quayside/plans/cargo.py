@@ -17,6 +17,7 @@ from quayside.functions.parsing import DECIMAL_TYPE, parse_decimal
 from quayside.operators import scopes as sc
 from quayside.operators.ranking import top_k
 from quayside.operators.scopes import MONTH, YEAR
+from quayside.plans.fact_sql import CARGO_FACT_CTE, dec_sql
 from quayside.plans.facts import cargo_rows_from, port_call_fact_from
 from quayside.sources.tables import read_table
 
@@ -296,3 +297,113 @@ def approx_heavy_commodities(spark: SparkSession, root: str, min_share: float =
         (F.col("rows_approx").cast("double") / total.cast("double")).alias("share"),
     )
     return withshare.where(F.col("share") >= F.lit(min_share))
+
+
+# --- Checks in portable SQL (DuckDB dialect) over the input tables ---------
+
+_ROWS = f"WITH {CARGO_FACT_CTE}, dated AS (SELECT * FROM carga_fato WHERE ano_inicio_operacao IS NOT NULL)"
+_MOVEMENT = "CAST(source_year AS VARCHAR) || ':' || CAST(id_carga AS VARCHAR)"
+_NET = "CAST(coalesce(sum(peso_liquido), 0) AS DECIMAL(24,8))"
+
+# Monthly movements and net tonnes per state and direction.
+CARGO_MONTHLY_TONNAGE_CHECK_SQL = f"""{_ROWS}
+SELECT NULLIF(upper(trim(sguf)), '') AS state, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, sentido,
+       CAST(count(DISTINCT {_MOVEMENT}) AS BIGINT) AS movements, {_NET} AS net_tonnes
+FROM dated WHERE NULLIF(upper(trim(sguf)), '') IS NOT NULL GROUP BY ALL"""
+
+# Yearly net tonnes per commodity with change on the previous available year.
+COMMODITY_YEARLY_TONNAGE_CHECK_SQL = f"""{_ROWS},
+g AS (SELECT cd_mercadoria, ano_inicio_operacao, count(*) AS fact_rows, {_NET} AS net_tonnes FROM dated GROUP BY ALL)
+SELECT cd_mercadoria, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(fact_rows AS BIGINT) AS fact_rows,
+       net_tonnes,
+       CAST(net_tonnes - lag(net_tonnes) OVER (PARTITION BY cd_mercadoria ORDER BY ano_inicio_operacao) AS DECIMAL(24,8)) AS change
+FROM g"""
+
+# Monthly containers (distinct movement and TEU) and TEU per port.
+CONTAINER_TEU_MONTHLY_CHECK_SQL = f"""{_ROWS},
+t AS (SELECT DISTINCT porto_atracacao, ano_inicio_operacao, mes_inicio_operacao, source_year, id_carga, teu
+      FROM dated WHERE porto_atracacao IS NOT NULL AND teu > 0)
+SELECT porto_atracacao, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, CAST(count(*) AS BIGINT) AS containers,
+       CAST(sum(teu) AS DECIMAL(24,8)) AS teu_total
+FROM t GROUP BY ALL"""
+
+# Share of coastal-shipping movements per state and year.
+CABOTAGE_SHARE_CHECK_SQL = f"""{_ROWS},
+k AS (SELECT NULLIF(upper(trim(sguf)), '') AS state, ano_inicio_operacao, {_MOVEMENT} AS mv, flag_cabotagem FROM dated),
+g AS (SELECT state, ano_inicio_operacao, count(DISTINCT mv) AS movements,
+             count(DISTINCT mv) FILTER (WHERE flag_cabotagem = '1') AS cabotage
+      FROM k WHERE state IS NOT NULL GROUP BY ALL)
+SELECT state, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(movements AS BIGINT) AS movements,
+       CAST(cabotage AS BIGINT) AS cabotage, CAST(cabotage AS DOUBLE) / movements AS share
+FROM g"""
+
+# Yearly cargo flows per origin and destination (file year).
+ORIGIN_DESTINATION_FLOWS_CHECK_SQL = f"""WITH {CARGO_FACT_CTE}
+SELECT origem, destino, source_year, CAST(count(DISTINCT id_carga) AS BIGINT) AS movements, {_NET} AS net_tonnes
+FROM carga_fato WHERE origem IS NOT NULL AND destino IS NOT NULL GROUP BY ALL"""
+
+# The ten ports with most net tonnes per year.
+TOP_PORTS_BY_TONNAGE_CHECK_SQL = f"""{_ROWS},
+g AS (SELECT ano_inicio_operacao, porto_atracacao, {_NET} AS net_tonnes FROM dated
+      WHERE porto_atracacao IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ano_inicio_operacao ORDER BY net_tonnes DESC, porto_atracacao ASC) AS rank FROM g)
+SELECT CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(rank AS INTEGER) AS rank, porto_atracacao, net_tonnes
+FROM r WHERE rank <= 10"""
+
+# The five commodities with most net tonnes per port and year.
+TOP_COMMODITIES_BY_PORT_CHECK_SQL = f"""{_ROWS},
+g AS (SELECT porto_atracacao, ano_inicio_operacao, cd_mercadoria, {_NET} AS net_tonnes FROM dated
+      WHERE porto_atracacao IS NOT NULL AND cd_mercadoria IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY porto_atracacao, ano_inicio_operacao
+                                   ORDER BY net_tonnes DESC, cd_mercadoria ASC) AS rank FROM g)
+SELECT porto_atracacao, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(rank AS INTEGER) AS rank,
+       cd_mercadoria, net_tonnes
+FROM r WHERE rank <= 5"""
+
+# Cargo summary per berthing.
+CARGO_PER_CALL_CHECK_SQL = f"""WITH {CARGO_FACT_CTE},
+calls AS (SELECT DISTINCT source_year, id_atracacao FROM port_calls)
+SELECT f.source_year, f.id_atracacao, CAST(count(DISTINCT f.id_carga) AS BIGINT) AS movements,
+       CAST(count(*) FILTER (WHERE f.item_matched) AS BIGINT) AS item_rows,
+       CAST(coalesce(sum(f.peso_liquido), 0) AS DECIMAL(24,8)) AS net_tonnes,
+       CAST(count(DISTINCT f.cd_mercadoria) AS BIGINT) AS commodities,
+       bool_or(c.id_atracacao IS NOT NULL) AS has_call
+FROM carga_fato f LEFT JOIN calls c ON c.source_year = f.source_year AND c.id_atracacao = f.id_atracacao
+WHERE f.id_atracacao IS NOT NULL GROUP BY f.source_year, f.id_atracacao"""
+
+# Gross weight against summed container item weights per containerised movement.
+CARGO_WEIGHT_RECONCILIATION_CHECK_SQL = f"""
+WITH g AS (SELECT source_year, id_carga, max({dec_sql('vl_peso_carga_bruta')}) AS gross FROM cargo GROUP BY ALL),
+i AS (SELECT source_year, id_carga, count(*) AS items,
+             CAST(sum({dec_sql('vl_peso_carga_conteinerizada')}) AS DECIMAL(24,8)) AS item_weight
+      FROM container_items WHERE id_carga IS NOT NULL GROUP BY ALL)
+SELECT g.source_year, g.id_carga, g.gross, CAST(i.items AS BIGINT) AS items, i.item_weight,
+       CAST(g.gross - i.item_weight AS DECIMAL(24,8)) AS difference, i.item_weight > g.gross AS exceeds
+FROM g JOIN i ON g.source_year = i.source_year AND g.id_carga = i.id_carga"""
+
+# Full and empty containerised movements per port and year.
+CONTAINER_FILL_SHARE_CHECK_SQL = f"""{_ROWS},
+t AS (SELECT DISTINCT porto_atracacao, ano_inicio_operacao, source_year, id_carga, conteiner_estado FROM dated
+      WHERE porto_atracacao IS NOT NULL AND conteiner_estado IN ('Cheio', 'Vazio')),
+g AS (SELECT porto_atracacao, ano_inicio_operacao, count(*) FILTER (WHERE conteiner_estado = 'Cheio') AS n_full,
+             count(*) FILTER (WHERE conteiner_estado = 'Vazio') AS n_empty FROM t GROUP BY ALL)
+SELECT porto_atracacao, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CAST(n_full AS BIGINT) AS "full",
+       CAST(n_empty AS BIGINT) AS "empty", CAST(n_full AS DOUBLE) / (n_full + n_empty) AS share_full
+FROM g"""
+
+# Monthly cargo movements and net tonnes for Ceará, Nordeste and Brasil.
+CARGO_REPORT_BY_SCOPE_CHECK_SQL = f"""{_ROWS},
+scoped AS (
+    SELECT 'Ceará' AS localidade, * FROM dated WHERE sguf = 'CE'
+    UNION ALL SELECT 'Nordeste' AS localidade, * FROM dated WHERE call_region = 'Nordeste'
+    UNION ALL SELECT 'Brasil' AS localidade, * FROM dated),
+g AS (SELECT localidade, ano_inicio_operacao, mes_inicio_operacao, count(DISTINCT {_MOVEMENT}) AS movements,
+             {_NET} AS net_tonnes FROM scoped GROUP BY ALL),
+c AS (SELECT *, CAST(net_tonnes - lag(net_tonnes) OVER (PARTITION BY localidade, mes_inicio_operacao
+                                                       ORDER BY ano_inicio_operacao) AS DECIMAL(24,8)) AS change FROM g)
+SELECT localidade, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao,
+       CAST(mes_inicio_operacao AS INTEGER) AS mes_inicio_operacao, CAST(movements AS BIGINT) AS movements,
+       net_tonnes, change
+FROM c WHERE ano_inicio_operacao IN (2021, 2023)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import calls, fact_sql, facts, reports
+from quayside.plans import calls, cargo, fact_sql, facts, reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -33,6 +33,17 @@ CASES.update(
         "calls_pivot_by_month": (calls.calls_pivot_by_month, calls.CALLS_PIVOT_BY_MONTH_CHECK_SQL),
         "seasonal_index": (calls.seasonal_index, calls.SEASONAL_INDEX_CHECK_SQL),
         "wait_outliers": (calls.wait_outliers, calls.WAIT_OUTLIERS_CHECK_SQL),
+        "cargo_monthly_tonnage": (cargo.cargo_monthly_tonnage, cargo.CARGO_MONTHLY_TONNAGE_CHECK_SQL),
+        "commodity_yearly_tonnage": (cargo.commodity_yearly_tonnage, cargo.COMMODITY_YEARLY_TONNAGE_CHECK_SQL),
+        "container_teu_monthly": (cargo.container_teu_monthly, cargo.CONTAINER_TEU_MONTHLY_CHECK_SQL),
+        "cabotage_share": (cargo.cabotage_share, cargo.CABOTAGE_SHARE_CHECK_SQL),
+        "origin_destination_flows": (cargo.origin_destination_flows, cargo.ORIGIN_DESTINATION_FLOWS_CHECK_SQL),
+        "top_ports_by_tonnage": (cargo.top_ports_by_tonnage, cargo.TOP_PORTS_BY_TONNAGE_CHECK_SQL),
+        "top_commodities_by_port": (cargo.top_commodities_by_port, cargo.TOP_COMMODITIES_BY_PORT_CHECK_SQL),
+        "cargo_per_call": (cargo.cargo_per_call, cargo.CARGO_PER_CALL_CHECK_SQL),
+        "cargo_weight_reconciliation": (cargo.cargo_weight_reconciliation, cargo.CARGO_WEIGHT_RECONCILIATION_CHECK_SQL),
+        "container_fill_share": (cargo.container_fill_share, cargo.CONTAINER_FILL_SHARE_CHECK_SQL),
+        "cargo_report_by_scope": (cargo.cargo_report_by_scope, cargo.CARGO_REPORT_BY_SCOPE_CHECK_SQL),
     }
 )
 
