@@ -20,6 +20,7 @@ from quayside.functions.parsing import (
     parse_duration,
     parse_timestamp,
 )
+from quayside.plans.fact_sql import ts_sql
 from quayside.schemas import CODE_COLUMNS, INPUT_TABLES, TIMESTAMP_COLUMNS, table_columns
 from quayside.sources.lake import write_lake
 from quayside.sources.tables import read_table
@@ -267,3 +268,53 @@ def imo_validation(spark: SparkSession, root: str) -> DataFrame:
     calls = read_table(spark, root, "port_calls").where(F.col("numero_imo").isNotNull())
     g = calls.groupBy("numero_imo").agg(F.count(F.lit(1)).cast("bigint").alias("calls"))
     return g.select("numero_imo", imo_status("numero_imo").alias("status"), "calls")
+
+
+# --- Checks in portable SQL (DuckDB dialect) over the input tables ---------
+
+# IMO check-digit status and berthings per number.
+IMO_VALIDATION_CHECK_SQL = """
+SELECT numero_imo,
+       CASE WHEN NOT regexp_full_match(numero_imo, '[1-9][0-9]{6}') THEN 'malformed'
+            WHEN (7 * CAST(substr(numero_imo, 1, 1) AS INTEGER) + 6 * CAST(substr(numero_imo, 2, 1) AS INTEGER)
+                  + 5 * CAST(substr(numero_imo, 3, 1) AS INTEGER) + 4 * CAST(substr(numero_imo, 4, 1) AS INTEGER)
+                  + 3 * CAST(substr(numero_imo, 5, 1) AS INTEGER) + 2 * CAST(substr(numero_imo, 6, 1) AS INTEGER)) % 10
+                 = CAST(substr(numero_imo, 7, 1) AS INTEGER) THEN 'valid'
+            ELSE 'bad_check_digit' END AS status,
+       CAST(count(*) AS BIGINT) AS calls
+FROM port_calls WHERE numero_imo IS NOT NULL GROUP BY numero_imo"""
+
+# Berthings dated in another year than their file.
+FILE_YEAR_MISMATCH_CHECK_SQL = f"""
+WITH d AS (
+    SELECT source_year, 'data_atracacao' AS date_column, year({ts_sql('data_atracacao')}) AS date_year FROM port_calls
+    UNION ALL
+    SELECT source_year, 'data_inicio_operacao', year({ts_sql('data_inicio_operacao')}) FROM port_calls)
+SELECT source_year, date_column, CAST(date_year AS INTEGER) AS date_year, CAST(count(*) AS BIGINT) AS rows
+FROM d WHERE date_year IS NOT NULL AND date_year <> source_year GROUP BY ALL"""
+
+# Berthing ids filed more than once in a year.
+DUPLICATE_CALLS_CHECK_SQL = """
+WITH g AS (SELECT source_year, id_atracacao, count(*) AS copies, count(DISTINCT c) AS versions
+           FROM port_calls c GROUP BY source_year, id_atracacao HAVING count(*) > 1),
+y AS (SELECT id_atracacao, count(DISTINCT source_year) AS years FROM port_calls GROUP BY id_atracacao)
+SELECT g.source_year, g.id_atracacao, CAST(copies AS BIGINT) AS copies, CAST(versions AS BIGINT) AS versions,
+       CASE WHEN versions = 1 THEN 'exact' ELSE 'conflicting' END AS kind, CAST(years - 1 AS BIGINT) AS other_years
+FROM g JOIN y ON g.id_atracacao = y.id_atracacao"""
+
+# Child keys without a parent in the same file year.
+ORPHAN_ROWS_CHECK_SQL = """
+WITH child AS (
+    SELECT 'call_times' AS table_name, source_year, id_atracacao AS key_value FROM call_times
+    UNION ALL SELECT 'cargo', source_year, id_atracacao FROM cargo
+    UNION ALL SELECT 'container_items', source_year, id_carga FROM container_items),
+parent AS (
+    SELECT 'call_times' AS table_name, source_year, id_atracacao AS key_value FROM port_calls
+    UNION ALL SELECT 'cargo', source_year, id_atracacao FROM port_calls
+    UNION ALL SELECT 'container_items', source_year, id_carga FROM cargo),
+g AS (SELECT table_name, source_year, key_value, count(*) AS rows FROM child WHERE key_value IS NOT NULL GROUP BY ALL)
+SELECT g.table_name, g.source_year, g.key_value, CAST(g.rows AS BIGINT) AS rows,
+       EXISTS (SELECT 1 FROM parent p WHERE p.table_name = g.table_name AND p.key_value = g.key_value) AS present_elsewhere
+FROM g
+WHERE NOT EXISTS (SELECT 1 FROM parent p WHERE p.table_name = g.table_name AND p.source_year = g.source_year
+                  AND p.key_value = g.key_value)"""

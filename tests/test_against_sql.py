@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import calls, cargo, fact_sql, facts, reports
+from quayside.plans import calls, cargo, fact_sql, facts, network, quality, reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -33,6 +33,13 @@ CASES.update(
         "calls_pivot_by_month": (calls.calls_pivot_by_month, calls.CALLS_PIVOT_BY_MONTH_CHECK_SQL),
         "seasonal_index": (calls.seasonal_index, calls.SEASONAL_INDEX_CHECK_SQL),
         "wait_outliers": (calls.wait_outliers, calls.WAIT_OUTLIERS_CHECK_SQL),
+        "imo_validation": (quality.imo_validation, quality.IMO_VALIDATION_CHECK_SQL),
+        "file_year_mismatch": (quality.file_year_mismatch, quality.FILE_YEAR_MISMATCH_CHECK_SQL),
+        "duplicate_calls": (quality.duplicate_calls, quality.DUPLICATE_CALLS_CHECK_SQL),
+        "orphan_rows": (quality.orphan_rows, quality.ORPHAN_ROWS_CHECK_SQL),
+        "vessel_call_sequence": (network.vessel_call_sequence, network.VESSEL_CALL_SEQUENCE_CHECK_SQL),
+        "port_transitions": (network.port_transitions, network.PORT_TRANSITIONS_CHECK_SQL),
+        "vessel_turnaround": (network.vessel_turnaround, network.VESSEL_TURNAROUND_CHECK_SQL),
         "cargo_monthly_tonnage": (cargo.cargo_monthly_tonnage, cargo.CARGO_MONTHLY_TONNAGE_CHECK_SQL),
         "commodity_yearly_tonnage": (cargo.commodity_yearly_tonnage, cargo.COMMODITY_YEARLY_TONNAGE_CHECK_SQL),
         "container_teu_monthly": (cargo.container_teu_monthly, cargo.CONTAINER_TEU_MONTHLY_CHECK_SQL),
