@@ -154,16 +154,20 @@ def port_commodity_clusters(spark: SparkSession, root: str, k: int = PROFILE_CLU
         F.col("porto_atracacao").isNotNull() & F.col("stsh2").isNotNull() & F.col("peso_liquido").isNotNull()
     )
     tonnes = rows.groupBy("porto_atracacao", "stsh2").agg(F.sum(F.col("peso_liquido").cast("double")).alias("t"))
-    groups = sorted(r["stsh2"] for r in tonnes.select("stsh2").distinct().collect())
-    wide = tonnes.groupBy("porto_atracacao").pivot("stsh2", groups).agg(F.first("t")).na.fill(0.0)
-    total = sum((F.col(f"`{g}`") for g in groups), F.lit(0.0))
-    shares = wide.select(
+    per_port = tonnes.groupBy("porto_atracacao").agg(
+        F.sum("t").alias("net_tonnes"), F.max_by("stsh2", F.struct("t", "stsh2")).alias("main_group")
+    )
+    shares = tonnes.join(per_port, "porto_atracacao").select(
         "porto_atracacao",
-        total.alias("net_tonnes"),
-        *[F.when(total > 0, F.col(f"`{g}`") / total).otherwise(0.0).alias(f"s_{g}") for g in groups],
-        F.array(*[F.struct(F.col(f"`{g}`").alias("t"), F.lit(g).alias("g")) for g in groups]).alias("_mix"),
+        "stsh2",
+        F.when(F.col("net_tonnes") > 0, F.col("t") / F.col("net_tonnes")).otherwise(0.0).alias("share"),
+    )
+    # The two-digit chapters present: a fixed, small set that bounds the width.
+    groups = sorted(r["stsh2"] for r in shares.select("stsh2").distinct().collect())
+    wide = shares.groupBy("porto_atracacao").pivot("stsh2", groups).agg(F.first("share")).na.fill(0.0)
+    features = VectorAssembler(inputCols=groups, outputCol="features").transform(
+        wide.join(per_port, "porto_atracacao")
     )
-    features = VectorAssembler(inputCols=[f"s_{g}" for g in groups], outputCol="features").transform(shares)
     n_ports = features.count()
     model = KMeans(k=max(1, min(k, n_ports)), seed=7, featuresCol="features", predictionCol="cluster").fit(features)
     clustered = model.transform(features)
@@ -171,5 +175,5 @@ def port_commodity_clusters(spark: SparkSession, root: str, k: int = PROFILE_CLU
         "porto_atracacao",
         F.col("cluster").cast("int"),
         F.col("net_tonnes").cast(DECIMAL_TYPE).alias("net_tonnes"),
-        F.array_max("_mix")["g"].alias("main_group"),
+        "main_group",
     )
