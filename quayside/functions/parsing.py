@@ -41,12 +41,13 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
 
-    def field(i: int) -> Column:
-        return F.regexp_extract(c, _DAY_FIRST, i).cast("int")
+    # Once the layout matches, every field sits at a fixed position.
+    def field(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
 
     return F.when(
         c.rlike(_DAY_FIRST),
-        F.try_make_timestamp_ntz(field(3), field(2), field(1), field(4), field(5), field(6)),
+        F.try_make_timestamp_ntz(field(7, 4), field(4, 2), field(1, 2), field(12, 2), field(15, 2), field(18, 2)),
     )
 
 
