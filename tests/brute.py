@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for tests, row by row."""
+"""Plain-Python computations, row by row, that the tests compare Spark results with."""
 
 from __future__ import annotations
 
