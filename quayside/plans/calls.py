@@ -600,3 +600,36 @@ s AS (SELECT *, avg(CAST(wait AS DOUBLE)) OVER (PARTITION BY cdtup, ano_inicio_o
 SELECT id_atracacao, source_year, cdtup, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, wait,
        port_mean, port_sd, (CAST(wait AS DOUBLE) - port_mean) / port_sd AS z
 FROM s WHERE port_sd > 0 AND CAST(wait AS DOUBLE) > port_mean + 3 * port_sd"""
+
+
+def _hours_sql(a: str, b: str) -> str:
+    return f"date_diff('microsecond', {a}, {b}) / 3600000000.0"
+
+
+# The six durations recomputed from the timestamps of every fact row.
+DERIVED_DURATIONS_CHECK_SQL = f"""WITH {PORT_CALL_FACT_CTE}
+SELECT id_atracacao, source_year,
+       {_hours_sql('data_chegada', 'data_atracacao')} AS wait,
+       {_hours_sql('data_atracacao', 'data_inicio_operacao')} AS wait_start,
+       {_hours_sql('data_inicio_operacao', 'data_termino_operacao')} AS operation,
+       {_hours_sql('data_termino_operacao', 'data_desatracacao')} AS wait_unberth,
+       {_hours_sql('data_atracacao', 'data_desatracacao')} AS berthed,
+       {_hours_sql('data_chegada', 'data_desatracacao')} AS stay,
+       coalesce(CAST(tempo_espera_atracacao AS DOUBLE), {_hours_sql('data_chegada', 'data_atracacao')}) AS wait_filled
+FROM atracacao_fato"""
+
+# Stated durations against timestamp differences, tolerance 0.1 hours.
+DURATION_CONSISTENCY_CHECK_SQL = f"""WITH {PORT_CALL_FACT_CTE},
+m AS (
+    SELECT id_atracacao, source_year, 'wait' AS measure, tempo_espera_atracacao AS stated,
+           {_hours_sql('data_chegada', 'data_atracacao')} AS from_times FROM atracacao_fato
+    UNION ALL
+    SELECT id_atracacao, source_year, 'operation', tempo_operacao,
+           {_hours_sql('data_inicio_operacao', 'data_termino_operacao')} FROM atracacao_fato
+    UNION ALL
+    SELECT id_atracacao, source_year, 'berthed', tempo_atracado,
+           {_hours_sql('data_atracacao', 'data_desatracacao')} FROM atracacao_fato)
+SELECT id_atracacao, source_year, measure, stated, from_times,
+       abs(CAST(stated AS DOUBLE) - from_times) AS gap,
+       abs(CAST(stated AS DOUBLE) - from_times) <= 0.1 AS consistent
+FROM m WHERE stated IS NOT NULL AND from_times IS NOT NULL"""

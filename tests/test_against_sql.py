@@ -33,6 +33,8 @@ CASES.update(
         "calls_pivot_by_month": (calls.calls_pivot_by_month, calls.CALLS_PIVOT_BY_MONTH_CHECK_SQL),
         "seasonal_index": (calls.seasonal_index, calls.SEASONAL_INDEX_CHECK_SQL),
         "wait_outliers": (calls.wait_outliers, calls.WAIT_OUTLIERS_CHECK_SQL),
+        "derived_durations": (calls.derived_durations, calls.DERIVED_DURATIONS_CHECK_SQL),
+        "duration_consistency": (calls.duration_consistency, calls.DURATION_CONSISTENCY_CHECK_SQL),
         "imo_validation": (quality.imo_validation, quality.IMO_VALIDATION_CHECK_SQL),
         "file_year_mismatch": (quality.file_year_mismatch, quality.FILE_YEAR_MISMATCH_CHECK_SQL),
         "duplicate_calls": (quality.duplicate_calls, quality.DUPLICATE_CALLS_CHECK_SQL),
