@@ -243,6 +243,18 @@ class TokenColumns:
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of a text and the bytes ``decoded`` from them, in one pass."""
+        shared = self.shared
+
+        @F.pandas_udf("ids binary, decoded binary")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            encoder = shared.value
+            ids = encoder.encode_batch(texts.tolist())
+            return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(p) for p in ids]}, dtype=object)
+
+        return round_trip(text)
+
 
 def tokenize(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed binary) and ``n_tokens`` in place of any columns so named."""
@@ -261,10 +273,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
     columns = TokenColumns(spark, load_ranks(default_rank_file()))
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    coded = docs.select("doc_id", columns.encode(F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", columns.round_trip(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

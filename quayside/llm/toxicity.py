@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Most labelled documents of each class that a model is fitted on.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 2000
 #: Documents scoring at least this are predicted toxic.
 THRESHOLD = 0.3
 _WORD = re.compile(rb"[a-z\x80-\xff]{2,40}")
