@@ -79,10 +79,12 @@ def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[in
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(
+    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, first word of each row)``; the last array has one entry more than rows."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SEPARATOR[data]
+    inside[:-1] = ~separator[data]
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     stops = inside[:-1] & ~inside[1:]

@@ -28,14 +28,14 @@ THRESHOLD = 0.4
 WINDOW = 8
 MIN_WORDS = 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words",
-          "n_upper", "n_digits", "n_stops", "n_bytes")
+          "n_upper", "n_digits", "n_stops", "n_bytes")
 #: Features of the trees and the direction in which each may move the score.
 FEATURES = {
     "log_words": 0, "word_length": 0, "symbol_share": -1, "dup_line_share": -1, "repeat_share": -1,
     "words_per_line": 0, "distinct_share": 0, "upper_share": 0, "digit_share": 0, "stop_share": 0,
-}
+}
 _SYMBOL, _UPPER, _DIGIT, _STOP = (np.isin(np.arange(256), np.frombuffer(c, np.uint8)) for c in (
-    b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".!?"))
+    b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".!?"))
 
 
 def _distinct(keys: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -122,7 +122,7 @@ def features(counts: pd.DataFrame) -> np.ndarray:
         np.log1p(c["n_words"]), c["word_chars"] / n, c["n_symbols"] / size, c["n_dup_lines"] / lines,
         c["n_repeat_words"] / n, n / lines, c["n_distinct_words"] / n, c["n_upper"] / size, c["n_digits"] / size,
         c["n_stops"] / n,
-    ])
+    ])
 
 
 class BoostedTrees:
@@ -131,7 +131,7 @@ class BoostedTrees:
     def __init__(
         self, x: np.ndarray, y: np.ndarray, directions: list[int],
         trees: int = 80, depth: int = 4, rate: float = 0.15, bins: int = 48, penalty: float = 5.0,
-    ):
+    ):
         self.depth = depth
         self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         self.nodes: list[tuple[int, float, int, int, float]] = []
@@ -165,7 +165,7 @@ class BoostedTrees:
                 goes = binned[rows, f] <= k
                 middle, way = (left + right) / 2, directions[f]
                 bounds = {0: ((low, high), (low, high)), 1: ((low, middle), (middle, high)),
-                          -1: ((middle, high), (low, middle))}[way]
+                          -1: ((middle, high), (low, middle))}[way]
                 a = grow(rows[goes], level + 1, *bounds[0])
                 b = grow(rows[~goes], level + 1, *bounds[1])
                 self.nodes[at] = (f, edges[f][k], a, b, 0.0)
