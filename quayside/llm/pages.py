@@ -147,9 +147,11 @@ class ContentModel:
     def __init__(self, labelled: list[tuple[PageTree, list[int]]], rounds: int = 200):
         self.weights, self.pull = np.zeros(_SIZE).tolist(), [0.5, 0.5]
         prepared = [(tree.parent, tree.features(), labels) for tree, labels in labelled]
+        seen = np.bincount([f for _, rows, _ in prepared for row in rows for f in row], minlength=_SIZE + 2)
+        seen[_SIZE:] = sum(len(parent) for parent, _, _ in prepared)  # rare features learn as fast as common ones
         speed = np.zeros(_SIZE + 2)
         for _ in range(rounds):
-            slope, n = np.zeros(_SIZE + 2), 0
+            slope = np.zeros(_SIZE + 2)
             for parent, features, labels in prepared:
                 marginal, joint = self._marginals(parent, features)
                 for k, row in enumerate(features):
@@ -160,10 +162,9 @@ class ContentModel:
                         up = labels[parent[k]]
                         slope[_SIZE] += (up == labels[k] == 0) - joint[k][0]
                         slope[_SIZE + 1] += (up == labels[k] == 1) - joint[k][1]
-                n += len(features)
-            slope = slope / n - 0.0002 * np.array([*self.weights, *self.pull])
+            slope = (slope - 0.02 * np.array([*self.weights, *self.pull])) / (seen + 10)
             speed = 0.9 * speed + slope
-            moved = np.array([*self.weights, *self.pull]) + 3 * speed
+            moved = np.array([*self.weights, *self.pull]) + 0.3 * speed
             self.weights, self.pull = moved[:_SIZE].tolist(), moved[_SIZE:].tolist()
 
     def _marginals(self, parent: list[int], features: list[list[int]]) -> tuple[list[float], list[tuple]]:
