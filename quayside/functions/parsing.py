@@ -22,9 +22,9 @@ ZERO_TOKEN = "Zero"
 
 DECIMAL_TYPE = "decimal(24,8)"
 
-_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d)$"
-_PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
-_SIGNED_DIGITS = r"^[+-]?\d+$"
+_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?\z"
+_SIGNED_DIGITS = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -86,5 +86,17 @@ def parse_id(c: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double; negative when end is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    return seconds_between(start, end) / F.lit(3600.0)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds between two ``timestamp_ntz`` as a double, whatever the session time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(24,6)").cast("double")
+
+
+def floor_to(unit: str, c: Column | str) -> Column:
+    """The start of the HOUR, DAY or MONTH of a ``timestamp_ntz``, without a time zone."""
+    c, zero = _col(c), F.lit(0)
+    day = F.lit(1) if unit == "MONTH" else F.dayofmonth(c)
+    hour = F.hour(c) if unit == "HOUR" else zero
+    return F.make_timestamp_ntz(F.year(c), F.month(c), day, hour, zero, zero)

@@ -79,8 +79,8 @@ def pagerank(
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "rank")
         if delta is None or delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ def scoped_totals(
     Output columns: ``label``, ``by``..., ``rows``, ``sum_<c>`` for ``sums``
     and ``n_<c>`` for ``sums`` and ``counts``.
     """
+    if len({s.label for s in scopes}) < len(scopes):
+        raise ValueError("every scope needs a label of its own")
     sums = list(sums)
     counts = list(dict.fromkeys([*sums, *counts]))
     scope_cols = sorted({s.column for s in scopes if s.column is not None})

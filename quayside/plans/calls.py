@@ -86,12 +86,12 @@ def distinct_vessels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch.
-APPROX_DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2 to this power registers, and exact for small groups.
+APPROX_DISTINCT_BITS = 14
 
 
 def approx_distinct_vessels(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct vessels per port and month (HyperLogLog++ sketch).
+    """Approximate distinct vessels per port and month (HyperLogLog sketch).
 
     The sketch keeps a fixed-size state per group, so the cost does not grow
     with the number of distinct vessels; ``calls`` stays exact.
@@ -100,7 +100,7 @@ def approx_distinct_vessels(spark: SparkSession, root: str) -> DataFrame:
         _valid_vessel_rows(spark, root)
         .groupBy("cdtup", YEAR, MONTH)
         .agg(
-            F.approx_count_distinct("numero_imo", APPROX_DISTINCT_RSD).cast("bigint").alias("vessels_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("numero_imo", APPROX_DISTINCT_BITS)).cast("bigint").alias("vessels_approx"),
             F.count(F.lit(1)).cast("bigint").alias("calls"),
         )
         .select("cdtup", F.col(YEAR).cast("int").alias(YEAR), F.col(MONTH).cast("int").alias(MONTH), "vessels_approx", "calls")

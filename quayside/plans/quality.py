@@ -222,7 +222,7 @@ def quarantine_bad_calls(spark: SparkSession, root: str) -> DataFrame:
     clean, quarantined = split_bad_calls(read_table(spark, root, "port_calls"))
     write_lake(clean, f"{folder}/clean_calls")
     write_lake(quarantined, f"{folder}/quarantined_calls")
-    stored = spark.read.parquet(f"{folder}/quarantined_calls")
+    stored = spark.read.schema(quarantined.schema).parquet(f"{folder}/quarantined_calls")
     return stored.select("id_atracacao", "source_year", "reasons")
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 PARTITION_COLUMN = "source_year"
 
@@ -27,14 +29,33 @@ def write_lake(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def replace_years(df: DataFrame, path: str) -> None:
-    """Replace only the year partitions present in ``df``; other years stay."""
+def replace_years(df: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Replace the partitions of ``years`` with the rows of ``df``; other years stay.
+
+    A year without new rows is overwritten with an empty partition, so that no
+    old row of it survives.
+    """
+    seen = Observation()
     (
-        df.write.mode("overwrite")
+        df.observe(seen, F.collect_set(PARTITION_COLUMN).alias("years"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    nothing = df.drop(PARTITION_COLUMN).limit(0)
+    for year in set(years) - set(seen.get["years"] or ()):
+        nothing.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={year}")
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been stored yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_lake(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

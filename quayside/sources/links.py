@@ -22,7 +22,7 @@ ZIP_LINK_PATTERN = r"(?i)^[^?#]*\.zip([?#].*)?$"
 
 _COMMENTS = r"(?s)<!--.*?-->"
 _SCRIPTS = r"(?is)<script\b.*?</script\s*>"
-_ANCHOR_HREF = r"(?is)<a\s[^>]*?\bhref\s*=\s*(\"[^\"]*\"|'[^']*')"
+_ANCHOR_HREF = r"(?is)<a\s[^>]*?(?<=\s)href\s*=\s*(\"[^\"]*\"|'[^']*')"
 _YEAR_IN_NAME = r"(?i)(\d{4})[^/?#]*\.zip"
 
 

@@ -17,7 +17,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
-    return tuple(read_table(spark, root, n) for n in names)

@@ -10,7 +10,6 @@ appended, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from quayside.functions.geography import state_key
 from quayside.functions.parsing import parse_duration, parse_timestamp
 from quayside.operators import facts
 from quayside.schemas import ID_COLUMNS, PORT_CALL_FACT, PORT_CALL_FACT_COLUMNS, table_columns
-from quayside.sources.lake import replace_years
+from quayside.sources.lake import read_if_stored, replace_years
 
 # Content-key buckets of the de-duplicated tables: a batch only reads the
 # stored buckets its own rows fall into.
@@ -62,14 +61,14 @@ def _append_new_rows(batch: DataFrame, table: str, path: str) -> list[int]:
     if not touched:
         keyed.unpersist()
         return []
-    try:
-        stored = spark.read.parquet(path)
+    stored = read_if_stored(spark, path)
+    if stored:
         cond = F.lit(False)
         for r in touched:
             cond = cond | ((F.col("source_year") == r["source_year"]) & (F.col("_bucket") == r["_bucket"]))
         existing = stored.where(cond).select("source_year", "_bucket", "_key")
         fresh = keyed.join(existing, ["source_year", "_bucket", "_key"], "left_anti")
-    except AnalysisException:
+    else:
         fresh = keyed
     fresh.write.mode("append").partitionBy("source_year", "_bucket").parquet(path)
     keyed.unpersist()
@@ -109,21 +108,16 @@ def ingest_calls_stream(
 ) -> DataFrame:
     """Stream berthing rows into the port-call fact, dropping exact repeats.
 
-    Each micro-batch stores its new distinct berthing rows, then rebuilds the
-    fact partitions of the file years it touched from every stored row of
-    those years and the distinct duration rows (read whole, so durations that
-    arrived after their call are picked up).  Returns the stored fact.
+    Micro-batches only store their new distinct berthing rows.  When the
+    waiting files are used up, the fact is built once from all stored rows and
+    the durations known by then, so durations may arrive before or after their
+    calls.  Returns the stored fact.
     """
     raw = f"{out}/_raw_calls"
     fact_path = f"{out}/{PORT_CALL_FACT}"
 
     def write(batch: DataFrame, _: int) -> None:
-        years = _append_new_rows(batch, "port_calls", raw)
-        if not years:
-            return
-        calls = spark.read.parquet(raw).where(F.col("source_year").isin(years)).select(*table_columns("port_calls"))
-        durations = times.where(F.col("source_year").isin(years)).select(*table_columns("call_times")).distinct()
-        replace_years(facts.port_call_fact(calls, durations), fact_path)
+        _append_new_rows(batch, "port_calls", raw)
 
     q = (
         _stream(spark, source, "port_calls", files_per_batch)
@@ -133,6 +127,12 @@ def ingest_calls_stream(
         .start()
     )
     q.awaitTermination()
+    stored = read_if_stored(spark, raw)
+    if stored:
+        years = [r[0] for r in stored.select("source_year").distinct().collect()]
+        durations = times.select(*table_columns("call_times")).distinct()
+        fact = facts.port_call_fact(stored.select(*table_columns("port_calls")), durations)
+        replace_years(fact, fact_path, years)
     return spark.read.parquet(fact_path).select(*PORT_CALL_FACT_COLUMNS)
 
 

@@ -19,7 +19,7 @@ def spark():
         .appName("quayside-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", checkpoints)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
