@@ -206,9 +206,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")
     )
     wanted = groups.join(blocks, "component").select("node", "component", "blocks", F.col("first_id").alias("doc_id"))
+    wanted = _stored(wanted, "wanted-documents")
+    # Ids alone are small enough to be broadcast for longer, which leaves most texts unmoved.
+    ids = _stored(wanted.select("doc_id").distinct(), "wanted-ids")
+    texts = docs.join(ids.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     sets = (
-        docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]))
+        texts.join(wanted.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
         .select("node", "component", "blocks", "text")
         .mapInArrow(_shingle_sets(shingle_words), "node binary, component binary, blocks int, members binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -243,6 +247,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, with its own columns."""
     dropped = near_copies(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = _stored(dropped, "near-copies")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
