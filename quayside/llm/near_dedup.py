@@ -196,9 +196,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     met = nodes.select("node", F.explode("keys").alias("key")).withColumn(
         "first", F.min("node").over(Window.partitionBy("key"))
     )
+    # A document meets others under several keys.  Its first partners are tied to
+    # the least of them instead of to it, which leaves few different links.
+    partners = met.where("first < node").groupBy("node").agg(F.array_sort(F.collect_set("first")).alias("firsts"))
+    tied = F.explode(F.concat(F.array("node"), F.slice("firsts", 2, _CHUNKS * _PLACES)))
     candidates = _stored(
-        met.where("first < node").select(F.col("node").alias("src"), F.col("first").alias("dst")).distinct(),
-        "candidates",
+        partners.select(tied.alias("src"), F.col("firsts")[0].alias("dst")).distinct(), "candidates"
     )
     groups = connected_components(candidates).join(nodes.select("node", "first_id", "n_shingles"), "node")
     groups = _stored(groups, "candidate-groups")
