@@ -14,6 +14,7 @@ from quayside.operators.scopes import Scope, scoped_totals
 from quayside.plans import calls, jobs, quality
 from quayside.schemas import FILE_TYPES, table_columns
 from quayside.sources.archives import archive_members
+from quayside.sources.delimited import read_delimited
 from quayside.streaming.jobs import ingest_calls_stream
 from tests.conftest import make_table, write_tables
 
@@ -129,3 +130,15 @@ def test_durations_may_arrive_after_the_last_call(spark, tmp_path):
         ).collect()
         assert len(fact) == 1 and set(table_columns("port_calls"))
         assert (fact[0]["tempo_estadia"] and float(fact[0]["tempo_estadia"])) == want
+
+
+def test_delimited_files_bind_by_header(spark, tmp_path):
+    headers = FILE_TYPES["call_times"][1]
+    names = list(reversed(headers.items()))
+    lines = [";".join(f'"{h.upper()}"' for _, h in names), ";".join("7" if c == "id_atracacao" else "" for c, _ in names)]
+    (tmp_path / "times.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    row = read_delimited(spark, str(tmp_path / "times.txt"), "call_times", 2022).first()
+    assert row.asDict() == dict.fromkeys(table_columns("call_times")) | {"id_atracacao": 7, "source_year": 2022}
+    (tmp_path / "bad.txt").write_text(lines[0].replace("IDATRACACAO", "X") + "\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="IDAtracacao"):
+        read_delimited(spark, str(tmp_path / "bad.txt"), "call_times", 2022)
