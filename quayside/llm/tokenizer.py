@@ -19,12 +19,12 @@ import sys
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import Fingerprints, mix
+from quayside.llm.arrays import Fingerprints, mix, text_slices
 
 #: How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -217,6 +217,12 @@ def load_ranks(path: str) -> BytePairEncoder:
         return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def _in_slices(texts: pa.Array, encoder: BytePairEncoder) -> pa.Array:
+    """Packed ids of a whole batch; about a megabyte of text at a time becomes Python strings."""
+    slices = (texts[at:to].to_pylist() for at, to, _, _ in text_slices(texts, 1 << 20))
+    return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(encoder.encode_batch(t), pa.binary()) for t in slices)])
+
+
 class TokenColumns:
     """Column functions of one vocabulary, sent once to every executor."""
 
@@ -227,9 +233,9 @@ class TokenColumns:
         """Token ids as binary, four little-endian bytes each (NULL text: empty)."""
         shared = self.shared
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
-            return pd.Series(shared.value.encode_batch(texts.tolist()), dtype=object)
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            return _in_slices(texts, shared.value)
 
         return encode(text)
 
@@ -237,9 +243,9 @@ class TokenColumns:
         """The encoded bytes of a column made by :meth:`encode`."""
         shared = self.shared
 
-        @F.pandas_udf("binary")
-        def decode(packed: pd.Series) -> pd.Series:
-            return pd.Series([shared.value.decode(p) for p in packed], dtype=object)
+        @F.arrow_udf("binary")
+        def decode(packed: pa.Array) -> pa.Array:
+            return pa.array((shared.value.decode(p.as_py()) for p in packed), pa.binary())
 
         return decode(ids)
 
@@ -247,11 +253,11 @@ class TokenColumns:
         """A struct of the ``ids`` of a text and the bytes ``decoded`` from them, in one pass."""
         shared = self.shared
 
-        @F.pandas_udf("ids binary, decoded binary")
-        def round_trip(texts: pd.Series) -> pd.DataFrame:
-            encoder = shared.value
-            ids = encoder.encode_batch(texts.tolist())
-            return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(p) for p in ids]}, dtype=object)
+        @F.arrow_udf("ids binary, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = _in_slices(texts, shared.value)
+            decoded = pa.array((shared.value.decode(p.as_py()) for p in ids), pa.binary())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         return round_trip(text)
 

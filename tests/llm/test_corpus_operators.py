@@ -65,6 +65,9 @@ def test_token_ids_equal_the_reference_library(docs):
         ids = [int.from_bytes(row.token_ids[k : k + 4], "little") for k in range(0, len(row.token_ids), 4)]
         assert ids == reference.encode_ordinary(row.text or "") and row.n_tokens == len(ids)
         assert encoder.decode(bytes(row.token_ids)) == (row.text or "").encode()
+    coded = tokenizer.TokenColumns(docs.sparkSession, encoder).round_trip(docs["text"])
+    for row in docs.select("text", coded.alias("coded")).collect():
+        assert bytes(row.coded.decoded) == (row.text or "").encode()
 
 
 def test_exact_copies(docs):
@@ -162,6 +165,7 @@ def test_personal_data_patterns_and_added_spans():
     assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.pattern_spans(text)] == [
         ("email", "a.b@mail.example.com"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
     ]
+    assert personal_data.pattern_spans("1.2.3." + "0" * 5000 + "4") == [(0, 1, 5007)]
     model = personal_data.SegmentModel(personal_data.training_examples())
     held_out = personal_data.training_examples(100, seed=77)
     assert sum(model.spans(t) == e for t, e in held_out) >= 95
