@@ -157,6 +157,48 @@ def berth_wait_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def wait_change_drivers(spark: SparkSession, root: str, before: int = 2021, after: int = 2023) -> DataFrame:
+    """The change in the country's mean wait between two years, by port and cause.
+
+    ``within`` is what a port's own wait added, ``shift`` what its gain or loss
+    of traffic added.  Over all ports both sum to the change of the country's
+    mean.  A port seen in one year only counts with that year's mean in both;
+    the effects are NULL if a year has no rows.
+    """
+    rows = _dated_fact(spark, root).where(
+        F.col("cdtup").isNotNull() & F.col(WAIT).isNotNull() & F.col(YEAR).isin(before, after)
+    )
+    ends = {"before": before, "after": after}
+    ports = rows.groupBy("cdtup").agg(
+        *[F.count_if(F.col(YEAR) == y).alias(f"calls_{k}") for k, y in ends.items()],
+        *[F.sum(F.when(F.col(YEAR) == y, F.col(WAIT))).cast("double").alias(f"hours_{k}") for k, y in ends.items()],
+    )
+    totals = ports.agg(
+        *[F.nullif(F.sum(f"calls_{k}"), F.lit(0)).alias(f"all_calls_{k}") for k in ends],
+        *[F.sum(f"hours_{k}").alias(f"all_hours_{k}") for k in ends],
+    )
+    waits = {f"wait_{k}": F.col(f"hours_{k}") / F.nullif(F.col(f"calls_{k}"), F.lit(0)) for k in ends}
+    shares = {f"share_{k}": F.col(f"calls_{k}") / F.col(f"all_calls_{k}") for k in ends}
+    known = (
+        ports.withColumn("_one", F.lit(1))
+        .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
+        .withColumns({**waits, **shares})
+        .withColumns({
+            "mean_before": F.coalesce("wait_before", "wait_after"),
+            "mean_after": F.coalesce("wait_after", "wait_before"),
+            "country": sum(F.col(f"all_hours_{k}") / F.col(f"all_calls_{k}") for k in ends) / 2,
+        })
+    )
+    within = (F.col("share_before") + F.col("share_after")) / 2 * (F.col("mean_after") - F.col("mean_before"))
+    shift = (F.col("share_after") - F.col("share_before")) * (
+        (F.col("mean_before") + F.col("mean_after")) / 2 - F.col("country")
+    )
+    return known.select(
+        "cdtup", "calls_before", "calls_after", "wait_before", "wait_after",
+        F.when(F.col("country").isNotNull(), within).alias("within"), shift.alias("shift"),
+    )
+
+
 def port_monthly_calls(spark: SparkSession, root: str) -> DataFrame:
     """Monthly berthings per port with change on the previous available year and times."""
     g = (
@@ -510,6 +552,20 @@ SELECT id_berco, CAST(ano_inicio_operacao AS INTEGER) AS ano_inicio_operacao, CA
        CAST(count(*) FILTER (WHERE tempo_espera_atracacao IS NULL) AS BIGINT) AS outliers
 FROM dated WHERE id_berco IS NOT NULL GROUP BY id_berco, ano_inicio_operacao"""
 
+# Change of the mean wait from 2021 to 2023 by port: own waits, and traffic moving between ports.
+WAIT_CHANGE_DRIVERS_CHECK_SQL = f"""{_DATED},
+w AS (SELECT cdtup, ano_inicio_operacao AS y, CAST(tempo_espera_atracacao AS DOUBLE) AS wait FROM dated
+      WHERE cdtup IS NOT NULL AND tempo_espera_atracacao IS NOT NULL AND ano_inicio_operacao IN (2021, 2023)),
+y AS (SELECT y, count(*) AS n, avg(wait) AS m FROM w GROUP BY y),
+p AS (SELECT cdtup, y, count(*) AS n, avg(wait) AS m FROM w GROUP BY cdtup, y),
+j AS (SELECT coalesce(a.cdtup, b.cdtup) AS cdtup, coalesce(a.n, 0) AS na, coalesce(b.n, 0) AS nb, a.m AS ma, b.m AS mb,
+             coalesce(a.m, b.m) AS fa, coalesce(b.m, a.m) AS fb
+      FROM (FROM p WHERE y = 2021) a FULL JOIN (FROM p WHERE y = 2023) b ON a.cdtup = b.cdtup)
+SELECT cdtup, CAST(na AS BIGINT) AS calls_before, CAST(nb AS BIGINT) AS calls_after, ma AS wait_before, mb AS wait_after,
+       (na / ya.n + nb / yb.n) / 2 * (fb - fa) AS within,
+       (nb / yb.n - na / ya.n) * ((fa + fb) / 2 - (ya.m + yb.m) / 2) AS shift
+FROM j LEFT JOIN y ya ON ya.y = 2021 LEFT JOIN y yb ON yb.y = 2023"""
+
 # Monthly calls per port with change on the previous available year.
 PORT_MONTHLY_CALLS_CHECK_SQL = f"""{_DATED},
 g AS (SELECT cdtup, ano_inicio_operacao, mes_inicio_operacao, count(*) AS calls,

@@ -25,6 +25,7 @@ CASES.update(
         "distinct_vessels": (calls.distinct_vessels, calls.DISTINCT_VESSELS_CHECK_SQL),
         "wait_quantiles": (calls.wait_quantiles, calls.WAIT_QUANTILES_CHECK_SQL),
         "berth_wait_stats": (calls.berth_wait_stats, calls.BERTH_WAIT_STATS_CHECK_SQL),
+        "wait_change_drivers": (calls.wait_change_drivers, calls.WAIT_CHANGE_DRIVERS_CHECK_SQL),
         "port_monthly_calls": (calls.port_monthly_calls, calls.PORT_MONTHLY_CALLS_CHECK_SQL),
         "state_share_of_country": (calls.state_share_of_country, calls.STATE_SHARE_OF_COUNTRY_CHECK_SQL),
         "weekday_hour_profile": (calls.weekday_hour_profile, calls.WEEKDAY_HOUR_PROFILE_CHECK_SQL),
@@ -64,3 +65,12 @@ def test_query_matches_sql(spark, data_dir, sample, name):
     root = f"{data_dir}/{sample}"
     assert_same_rows(build(spark, root), root, sql)
 
+
+def test_wait_change_effects_sum_to_the_change_of_the_mean(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = calls.wait_change_drivers(spark, root).collect()
+    mean = [
+        sum(r[f"wait_{k}"] * r[f"calls_{k}"] for r in rows if r[f"calls_{k}"]) / sum(r[f"calls_{k}"] for r in rows)
+        for k in ("before", "after")
+    ]
+    assert sum(r.within + r.shift for r in rows) == pytest.approx(mean[1] - mean[0], abs=1e-9)
