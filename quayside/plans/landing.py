@@ -28,7 +28,7 @@ REQUIRED_HEADERS = {file_type: list(headers.values()) for file_type, headers in
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Each member's header against the columns its file type requires."""
-    members = arc.archive_members(read_table(spark, root, "landed_archives"))
+    members = arc.archive_members(read_table(spark, root, "landed_archives"), count_lines=False)
     required = F.create_map(
         *[x for ft, names in REQUIRED_HEADERS.items() for x in (F.lit(ft), F.array(*[F.lit(n) for n in names]))]
     )

@@ -1,111 +1,121 @@
 """Predictive queries: wait-time model, long-wait risk, call forecast, port profiles.
 
-The estimators are group statistics computed by Spark aggregations, so they
-train in one or two shuffles however large the history is:
-
-* the wait model predicts a conditional median (the estimate that minimises
-  absolute error), from the most specific group with enough history;
-* the long-wait risk is a berth's share of long waits, shrunk towards its
-  port's share when the berth has little history;
-* the forecast scales each state's average seasonal profile to its latest
-  yearly level;
-* port profiles cluster ports by their commodity mix with k-means.
+* The wait model and the long-wait risk are ridge-penalised linear models of
+  what is known when a ship arrives: port, berth, calendar, kind of operation
+  and navigation, and owner nationality.  Attributes are hashed into a vector of
+  fixed width, so ports and berths of any number need no dictionary.
+* The forecast scales each state's average seasonal profile to its latest
+  yearly level.
+* Port profiles cluster ports by their commodity mix with k-means.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.geography import state_key
 from quayside.functions.parsing import DECIMAL_TYPE
 from quayside.operators.scopes import MONTH, YEAR
 from quayside.plans.facts import cargo_rows_from, port_call_fact_from
+from quayside.sources.workspace import run_folder
 
 WAIT = "tempo_espera_atracacao"
 TRAIN_YEARS = (2021, 2022)
 TEST_YEAR = 2023
+LONG_WAIT_HOURS = 48
 
-# Smallest history for a berth-level statistic to be trusted on its own.
-MIN_GROUP_ROWS = 20
-MEDIAN_ACCURACY = 10_000
-
-
-def _modelled_rows(spark: SparkSession, root: str) -> DataFrame:
-    return port_call_fact_from(spark, root).where(F.col(WAIT).isNotNull() & F.col(YEAR).isNotNull())
-
-
-def _median(c: str) -> Column:
-    return F.percentile_approx(F.col(c).cast("double"), 0.5, MEDIAN_ACCURACY)
+#: What a wait is predicted from, as SQL over the port-call fact.
+ATTRIBUTES = {
+    "port": "cdtup",
+    "berth": "id_berco",
+    "month": "string(month(data_chegada))",
+    "weekday": "string(weekday(data_chegada))",
+    "hour": "string(hour(data_chegada))",
+    "navigation": "tipo_de_navegacao_da_atracacao",
+    "operation": "tipo_de_operacao",
+    "nationality": "string(nacionalidade_do_armador)",
+}
+#: Slots that ports, and all other attributes, are hashed into.
+PORT_SLOTS, OTHER_SLOTS = 1 << 12, 1 << 14
+#: The penalty pulls an effect towards none as this many rows without one would.
+#: Ports differ most, so their effects are held back least.
+PORT_PRIOR_ROWS, PRIOR_ROWS = 1, 1000
+MAX_ITERATIONS, TOLERANCE = 30, 1e-4
+
+
+def _arrivals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Berthings with a known wait and their ``features``: training years, and the year to predict."""
+    fact = port_call_fact_from(spark, root).where(
+        F.col(WAIT).isNotNull() & F.col(YEAR).isin(*TRAIN_YEARS, TEST_YEAR)
+    )
+    rows = fact.selectExpr(
+        "id_atracacao", "source_year", f"{YEAR} AS year", f"{WAIT} AS actual",
+        f"{WAIT} > {LONG_WAIT_HOURS} AS long_wait", *[f"{sql} AS {name}" for name, sql in ATTRIBUTES.items()],
+    )
+    lighter = Vectors.dense([(PRIOR_ROWS / PORT_PRIOR_ROWS) ** 0.5] * PORT_SLOTS)
+    for step in (
+        FeatureHasher(inputCols=["port"], outputCol="_port", numFeatures=PORT_SLOTS),
+        ElementwiseProduct(inputCol="_port", outputCol="_ports", scalingVec=lighter),
+        FeatureHasher(inputCols=[a for a in ATTRIBUTES if a != "port"], outputCol="_others", numFeatures=OTHER_SLOTS),
+        VectorAssembler(inputCols=["_ports", "_others"], outputCol="features"),
+    ):
+        rows = step.transform(rows)
+    rows = rows.select("id_atracacao", "source_year", "year", "actual", "long_wait", "features").checkpoint()
+    return rows.where(F.col("year") != TEST_YEAR), rows.where(F.col("year") == TEST_YEAR)
+
+
+def _fitted(spark: SparkSession, estimator: Estimator, train: DataFrame) -> Model:
+    """The fitted model as stored, which unlike a fresh one does not carry its training table to the tasks."""
+    folder = run_folder(spark, "wait-model")
+    model = estimator.fit(train)
+    model.write().save(folder)
+    return type(model).load(folder)
 
 
 def wait_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted wait to berth for each 2023 berthing, learnt from 2021-2022.
 
-    The prediction is the median training wait of the berth when it has at
-    least ``MIN_GROUP_ROWS`` training rows, else of the port, else of all
-    training rows.
+    The model is fitted on the logarithm of the wait, which a few very long
+    waits do not dominate.  Without training rows the prediction is NULL.
     """
-    rows = _modelled_rows(spark, root)
-    train = rows.where(F.col(YEAR).isin(list(TRAIN_YEARS)))
-    test = rows.where(F.col(YEAR) == TEST_YEAR)
-    by_berth = train.groupBy("cdtup", "id_berco").agg(
-        _median(WAIT).alias("berth_median"), F.count(F.lit(1)).alias("berth_n")
-    )
-    by_port = train.groupBy("cdtup").agg(_median(WAIT).alias("port_median"))
-    overall = train.agg(_median(WAIT).alias("overall_median")).withColumn("_one", F.lit(1))
-    scored = (
-        test.select("id_atracacao", "source_year", "cdtup", "id_berco", F.col(WAIT).alias("actual"), F.lit(1).alias("_one"))
-        .join(F.broadcast(overall), "_one")
-        .join(by_port, "cdtup", "left")
-        .join(by_berth, ["cdtup", "id_berco"], "left")
-    )
-    predicted = F.coalesce(
-        F.when(F.col("berth_n") >= MIN_GROUP_ROWS, F.col("berth_median")),
-        F.col("port_median"),
-        F.col("overall_median"),
-    )
-    return scored.select(
-        "id_atracacao", "source_year", F.col("actual").cast(DECIMAL_TYPE).alias("actual"), predicted.alias("predicted")
+    train, test = _arrivals(spark, root)
+    columns = ["id_atracacao", "source_year", F.col("actual").cast(DECIMAL_TYPE).alias("actual")]
+    n = train.count()
+    if not n:
+        return test.select(*columns, F.lit(None).cast("double").alias("predicted"))
+    estimator = LinearRegression(
+        labelCol="label", solver="l-bfgs", regParam=PRIOR_ROWS / n, standardization=False,
+        maxIter=MAX_ITERATIONS, tol=TOLERANCE,
     )
-
-
-LONG_WAIT_HOURS = 48
-# Prior weights, in rows, of the port share (towards the overall share) and
-# of the berth share (towards its port's share).
-PORT_PRIOR_ROWS = 1
-BERTH_PRIOR_ROWS = 100
+    logs = F.log1p(F.greatest(F.col("actual").cast("double"), F.lit(0.0)))
+    model = _fitted(spark, estimator, train.withColumn("label", logs))
+    return model.transform(test).select(*columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted"))
 
 
 def long_wait_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each 2023 berthing waits more than 48 hours to berth.
 
-    A berth's share of long waits in 2021-2022, shrunk towards its port's
-    share with a prior worth ``BERTH_PRIOR_ROWS`` rows, so a berth departs
-    from its port only with enough history; unseen ports get the overall
-    share.
+    Learnt from 2021-2022 by logistic regression.  Without training rows the
+    probability is NULL.
     """
-    rows = _modelled_rows(spark, root).withColumn("long_wait", F.col(WAIT) > F.lit(LONG_WAIT_HOURS))
-    train = rows.where(F.col(YEAR).isin(list(TRAIN_YEARS)))
-    test = rows.where(F.col(YEAR) == TEST_YEAR)
-    longs = F.sum(F.col("long_wait").cast("double"))
-    overall = train.agg((longs / F.count(F.lit(1))).alias("p_all")).withColumn("_one", F.lit(1))
-    by_port = train.groupBy("cdtup").agg(longs.alias("port_long"), F.count(F.lit(1)).alias("port_n"))
-    by_berth = train.groupBy("cdtup", "id_berco").agg(longs.alias("berth_long"), F.count(F.lit(1)).alias("berth_n"))
-    scored = (
-        test.select("id_atracacao", "source_year", "cdtup", "id_berco", "long_wait", F.lit(1).alias("_one"))
-        .join(F.broadcast(overall), "_one")
-        .join(by_port, "cdtup", "left")
-        .join(by_berth, ["cdtup", "id_berco"], "left")
-    )
-    mp, mb = F.lit(float(PORT_PRIOR_ROWS)), F.lit(float(BERTH_PRIOR_ROWS))
-    p_port = (F.coalesce(F.col("port_long"), F.lit(0.0)) + mp * F.col("p_all")) / (
-        F.coalesce(F.col("port_n"), F.lit(0)) + mp
+    train, test = _arrivals(spark, root)
+    columns = ["id_atracacao", "source_year", "long_wait"]
+    n = train.count()
+    if not n:
+        return test.select(*columns, F.lit(None).cast("double").alias("probability"))
+    estimator = LogisticRegression(
+        labelCol="label", regParam=PRIOR_ROWS / n, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    p_berth = (F.coalesce(F.col("berth_long"), F.lit(0.0)) + mb * p_port) / (F.coalesce(F.col("berth_n"), F.lit(0)) + mb)
-    return scored.select("id_atracacao", "source_year", "long_wait", p_berth.alias("probability"))
+    model = _fitted(spark, estimator, train.withColumn("label", F.col("long_wait").cast("double")))
+    return model.transform(test).select(*columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def monthly_calls_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +164,7 @@ def port_commodity_clusters(spark: SparkSession, root: str, k: int = PROFILE_CLU
         F.col("porto_atracacao").isNotNull() & F.col("stsh2").isNotNull() & F.col("peso_liquido").isNotNull()
     )
     tonnes = rows.groupBy("porto_atracacao", "stsh2").agg(F.sum(F.col("peso_liquido").cast("double")).alias("t"))
+    tonnes = tonnes.checkpoint()  # small; every later step reads it
     per_port = tonnes.groupBy("porto_atracacao").agg(
         F.sum("t").alias("net_tonnes"), F.max_by("stsh2", F.struct("t", "stsh2")).alias("main_group")
     )

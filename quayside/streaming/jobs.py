@@ -2,14 +2,17 @@
 
 Sources are folders of Parquet files into which new files land.  Each job
 keeps its progress in a checkpoint folder, so a stopped job resumes where it
-left off.  Where exactly-once results need more than the file sink offers,
-the micro-batch writer is idempotent: rows already stored are recognised by
-a content key and skipped, and year partitions are replaced rather than
-appended, so a replayed batch changes nothing.
+left off.  Rows seen before are recognised by a content key held in streaming
+state on the executors' disks, so a batch costs the same however much history
+there is, and the file sink's log keeps a replayed batch from adding rows twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +23,26 @@ from quayside.operators import facts
 from quayside.schemas import ID_COLUMNS, PORT_CALL_FACT, PORT_CALL_FACT_COLUMNS, table_columns
 from quayside.sources.lake import read_if_stored, replace_years
 
-# Content-key buckets of the de-duplicated tables: a batch only reads the
-# stored buckets its own rows fall into.
-KEY_BUCKETS = 8
+#: Most files that one micro-batch takes.
+FILES_PER_BATCH = 1000
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB and store only its changes."""
+    before = {k: spark.conf.get(k, None) for k in STATE_ON_DISK}
+    for k, v in STATE_ON_DISK.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def input_schema(table: str) -> T.StructType:
@@ -49,53 +69,36 @@ def _stream(spark: SparkSession, source: str, table: str, files_per_batch: int)
     )
 
 
-def _append_new_rows(batch: DataFrame, table: str, path: str) -> list[int]:
-    """Append rows of ``batch`` not yet stored at ``path``; return the years touched."""
-    spark = batch.sparkSession
-    cols = table_columns(table)
-    keyed = batch.select(*cols).select(
-        "*", row_key(cols).alias("_key")
-    ).select("*", F.pmod(F.xxhash64("_key"), F.lit(KEY_BUCKETS)).alias("_bucket")).dropDuplicates(["_key"])
-    keyed = keyed.persist()
-    touched = keyed.select("source_year", "_bucket").distinct().collect()
-    if not touched:
-        keyed.unpersist()
-        return []
-    stored = read_if_stored(spark, path)
-    if stored:
-        cond = F.lit(False)
-        for r in touched:
-            cond = cond | ((F.col("source_year") == r["source_year"]) & (F.col("_bucket") == r["_bucket"]))
-        existing = stored.where(cond).select("source_year", "_bucket", "_key")
-        fresh = keyed.join(existing, ["source_year", "_bucket", "_key"], "left_anti")
-    else:
-        fresh = keyed
-    fresh.write.mode("append").partitionBy("source_year", "_bucket").parquet(path)
-    keyed.unpersist()
-    return sorted({r["source_year"] for r in touched})
-
-
 def dedupe_stream(
-    spark: SparkSession, source: str, table: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream ``table`` rows from ``source`` into ``out``, each distinct row once.
 
     Runs until the files present now are processed, then returns the stored
     rows with the table's columns.
     """
-
-    def write(batch: DataFrame, _: int) -> None:
-        _append_new_rows(batch, table, out)
-
-    q = (
-        _stream(spark, source, table, files_per_batch)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(out).select(*table_columns(table))
+    cols = table_columns(table)
+    rows = _stream(spark, source, table, files_per_batch).withColumn("_key", F.unhex(row_key(cols)))
+    with _state_on_disk(spark):
+        q = (
+            rows.dropDuplicates(["_key"])
+            .drop("_key")
+            .writeStream.format("parquet")
+            .partitionBy("source_year")
+            .option("path", out)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    return spark.read.schema(input_schema(table)).parquet(out).select(*cols)
+
+
+def _content_by_year(*tables: DataFrame) -> dict[int, tuple[int, str]]:
+    """Row count and an order-free digest of all rows of each file year."""
+    hashes = [t.select("source_year", F.xxhash64(row_key(t.columns)).cast("decimal(38,0)").alias("h")) for t in tables]
+    rows = reduce(DataFrame.unionByName, hashes).groupBy("source_year").agg(F.count("h"), F.sum("h").cast("string"))
+    return {year: (n, digest) for year, n, digest in rows.collect()}
 
 
 def ingest_calls_stream(
@@ -104,40 +107,33 @@ def ingest_calls_stream(
     times: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream berthing rows into the port-call fact, dropping exact repeats.
 
     Micro-batches only store their new distinct berthing rows.  When the
-    waiting files are used up, the fact is built once from all stored rows and
-    the durations known by then, so durations may arrive before or after their
-    calls.  Returns the stored fact.
+    waiting files are used up, the fact is rebuilt for the file years whose
+    berthings or durations have changed since the last run, so durations may
+    arrive before or after their calls.  Returns the stored fact.
     """
-    raw = f"{out}/_raw_calls"
-    fact_path = f"{out}/{PORT_CALL_FACT}"
-
-    def write(batch: DataFrame, _: int) -> None:
-        _append_new_rows(batch, "port_calls", raw)
-
-    q = (
-        _stream(spark, source, "port_calls", files_per_batch)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    stored = read_if_stored(spark, raw)
-    if stored:
-        years = [r[0] for r in stored.select("source_year").distinct().collect()]
-        durations = times.select(*table_columns("call_times")).distinct()
-        fact = facts.port_call_fact(stored.select(*table_columns("port_calls")), durations)
-        replace_years(fact, fact_path, years)
+    fact_path, built_path = f"{out}/{PORT_CALL_FACT}", f"{out}/_built_years"
+    calls = dedupe_stream(spark, source, "port_calls", f"{out}/_raw_calls", checkpoint, files_per_batch)
+    durations = times.select(*table_columns("call_times")).distinct()
+    built = read_if_stored(spark, built_path)
+    built = {r["source_year"]: (r["n"], r["digest"]) for r in built.collect()} if built else {}
+    now = _content_by_year(calls, durations)
+    changed = [year for year, content in now.items() if built.get(year) != content]
+    if changed:
+        inputs = (t.where(F.col("source_year").isin(changed)) for t in (calls, durations))
+        replace_years(facts.port_call_fact(*inputs), fact_path, changed)
+        # Logged last: a run stopped before this rebuilds the same years again.
+        rows = [(year, *content) for year, content in now.items()]
+        spark.createDataFrame(rows, "source_year int, n long, digest string").write.mode("overwrite").parquet(built_path)
     return spark.read.parquet(fact_path).select(*PORT_CALL_FACT_COLUMNS)
 
 
 def monthly_calls_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Running berthings per state and operation month, late rows included.
 
@@ -177,7 +173,7 @@ def wait_alerts_stream(
     out: str,
     checkpoint: str,
     threshold_hours: float = 72.0,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alerts for berthings whose wait to berth exceeds ``threshold_hours``.
 
