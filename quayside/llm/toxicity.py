@@ -57,15 +57,21 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 class ToxicityModel:
-    """Two dictionaries and the calibration of their compression lengths."""
+    """Two dictionaries and the calibration of their compression lengths.
 
-    def __init__(self, texts: list[str | None], toxic: list[int]):
+    ``weights`` says how many documents each ordinary and each toxic text
+    stands for, so that a sample with other class shares than its table gives
+    the probabilities of the table.
+    """
+
+    def __init__(self, texts: list[str | None], toxic: list[int], weights: tuple[float, float] = (1.0, 1.0)):
         windows = [_windows(t) for t in texts]
         classes = [[w for w, y in zip(windows, toxic, strict=True) if y == k] for k in (0, 1)]
-        self.prior = (len(classes[1]) + 1) / (len(texts) + 2)
+        ordinary, harmful = (len(c) * w for c, w in zip(classes, weights, strict=True))
+        self.prior = (harmful + 1) / (ordinary + harmful + 2)
         self.dictionaries = self._dictionaries(*classes)
         self._ready()
-        self._calibrate(windows, np.array(toxic, float))
+        self._calibrate(windows, np.array(toxic, float), np.array(weights, float) / min(weights))
 
     @staticmethod
     def _dictionaries(ordinary: list[set], toxic: list[set]) -> tuple[bytes, bytes]:
@@ -126,8 +132,8 @@ class ToxicityModel:
         strengths = sorted((self.strength[self._cell(w)] for w in words), reverse=True)
         return sum(strengths[:_STRONGEST])
 
-    def _calibrate(self, windows: list[set], toxic: np.ndarray) -> None:
-        """Log odds of each pair of lengths, then a logistic curve over their sum."""
+    def _calibrate(self, windows: list[set], toxic: np.ndarray, weights: np.ndarray) -> None:
+        """Log odds of each pair of lengths, then a weighted logistic curve over their sum."""
         seen = np.zeros((2, 256))
         for words, y in zip(windows, toxic, strict=True):
             seen[int(y), list({self._cell(w) for w in words})] += 1
@@ -135,12 +141,13 @@ class ToxicityModel:
         odds = np.log((seen[1] + 0.5) / (a + 1)) - np.log((seen[0] + 0.5) / (b + 1))
         self.strength = np.where(seen.sum(0) >= 5, np.maximum(odds - 0.3, 0), 0).tolist()
         x = np.array([self._evidence(w) for w in windows])
+        weight = weights[toxic.astype(int)]
         slope, shift = 1.0, math.log(self.prior / (1 - self.prior))
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(slope * x + shift, -30, 30)))
-            v = np.maximum(p * (1 - p), 1e-6)
+            v, rest = weight * np.maximum(p * (1 - p), 1e-6), weight * (toxic - p)
             hessian = np.array([[(v * x * x).sum() + 1, (v * x).sum()], [(v * x).sum(), v.sum() + 1e-3]])
-            step = np.linalg.solve(hessian, [((toxic - p) * x).sum() - (slope - 1), (toxic - p).sum()])
+            step = np.linalg.solve(hessian, [(rest * x).sum() - (slope - 1), rest.sum()])
             step = step / max(1.0, abs(step).max())
             slope, shift = slope + step[0], shift + step[1]
             if abs(step).max() < 1e-9:
@@ -172,8 +179,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS)
     """A model of ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``per_class`` documents of each class, picked by a hash of their
-    id, come to the driver.  A document labelled twice counts as toxic if any
-    label says so; NULL labels are left out.
+    id, come to the driver; they are weighted by the size of their class.  A
+    document labelled twice counts as toxic if any label says so; NULL labels
+    are left out.
     """
     known = (
         labels.where(~held_out(labels["doc_id"]) & labels["toxic"].isin(0, 1))
@@ -183,10 +191,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS)
     chosen = [
         known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)
     ]
+    sizes = dict(known.groupBy("toxic").count().collect())
+    weights = tuple(max(1.0, sizes.get(k, 0) / per_class) for k in (0, 1))
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))
     rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "toxic", "text").toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-    return ToxicityModel(rows["text"].tolist(), rows["toxic"].tolist())
+    return ToxicityModel(rows["text"].tolist(), rows["toxic"].tolist(), weights)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -202,6 +202,20 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_scores_keep_the_class_shares_of_the_table(spark):
+    """Made-up texts: one in ten is labelled toxic, and a made-up word tells most of them."""
+    r = random.Random(6)
+    rows = []
+    for i in range(4000):
+        toxic = int(i % 10 == 0)
+        marked = r.random() < (0.7 if toxic else 0.05)
+        rows.append((i, prose(12, i) + (" zzgrumbq" if marked else ""), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for per_class in (100, 2000):
+        model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class)
+        assert sum(model.score(t) for _, t, _ in rows) / len(rows) == pytest.approx(0.1, abs=0.03)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     operators = (
