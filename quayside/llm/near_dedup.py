@@ -69,12 +69,13 @@ def _signatures(size: int) -> Callable:
                         keys[k] = row.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        batch.column("row")[at:to],
                         batch.column("doc_id")[at:to],
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "node", "keys"],
+                    ["row", "doc_id", "n_shingles", "node", "keys"],
                 )
 
     return signatures
@@ -84,13 +85,9 @@ def _shingle_sets(size: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, data, offsets in text_slices(batch.column("text")):
-                found = list(shingles(data, offsets, size))
                 rows = batch.slice(at, to - at).select(["node", "component", "blocks"])
-                same = [_digest(s) == n for s, n in zip(found, rows.column("node").to_pylist(), strict=True)]
-                members = pa.array([s.tobytes() for s in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns, members], [*rows.schema.names, "members"]).filter(
-                    pa.array(same, pa.bool_())
-                )
+                members = pa.array([s.tobytes() for s in shingles(data, offsets, size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns, members], [*rows.schema.names, "members"])
 
     return sets
 
@@ -171,26 +168,39 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, document``: every row of ``docs`` under a number of its own, as ids may be NULL or repeated."""
+    document = F.struct(*[docs[c] for c in docs.columns])
+    return _stored(docs.select(F.monotonically_increasing_id().alias("row"), document.alias("document")), "documents")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of ``docs(doc_id, text)`` linked by shingle similarity.
 
     ``doc_id, n_shingles, component_id`` (smallest id reachable), ``kept``
-    (whether that is the row's own id).  Texts without words are linked with
-    nothing.  Rows without an id take part but name no group: ``component_id``
-    is NULL only if no member has an id, and such a row counts as kept when it
-    is alone.
+    (whether the row is the one of its group that stays).  Texts without words
+    are linked with nothing.  Rows without an id take part but name no group:
+    ``component_id`` is NULL only if no member has an id.  One row with the
+    smallest id stays, whatever other rows share that id.
     """
-    docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
+    return _grouped(_numbered(docs.select("doc_id", "text")), shingle_words, percent).drop("row")
+
+
+def _grouped(numbered: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_copies`` of numbered documents, with their row numbers."""
+    docs = numbered.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text")
     marked = _stored(
         docs.mapInArrow(
-            _signatures(shingle_words), "doc_id long, n_shingles long, node binary, keys array<long>"
+            _signatures(shingle_words), "row long, doc_id long, n_shingles long, node binary, keys array<long>"
         ),
         "signatures",
     )
+    # The smallest id first, rows without an id last.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = _stored(
         marked.where("node is not null")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")),
+        .agg(F.min(place).alias("first_row"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")),
         "shingle-sets",
     )
     met = nodes.select("node", F.explode("keys").alias("key")).withColumn(
@@ -203,19 +213,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     candidates = _stored(
         partners.select(tied.alias("src"), F.col("firsts")[0].alias("dst")).distinct(), "candidates"
     )
-    groups = connected_components(candidates).join(nodes.select("node", "first_id", "n_shingles"), "node")
+    groups = connected_components(candidates).join(nodes.select("node", "first_row", "n_shingles"), "node")
     groups = _stored(groups, "candidate-groups")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")
     )
-    wanted = groups.join(blocks, "component").select("node", "component", "blocks", F.col("first_id").alias("doc_id"))
+    wanted = groups.join(blocks, "component").select("node", "component", "blocks", "first_row.row")
     wanted = _stored(wanted, "wanted-documents")
-    # Ids alone are small enough to be broadcast for longer, which leaves most texts unmoved.
-    ids = _stored(wanted.select("doc_id").distinct(), "wanted-ids")
-    texts = docs.join(ids.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    # Row numbers alone are small enough to be broadcast for longer, which leaves most texts unmoved.
+    texts = docs.join(_stored(wanted.select("row"), "wanted-rows"), "row", "left_semi")
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     sets = (
-        texts.join(wanted.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
+        texts.join(wanted, "row")
         .select("node", "component", "blocks", "text")
         .mapInArrow(_shingle_sets(shingle_words), "node binary, component binary, blocks int, members binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -232,26 +241,31 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     if not found.where("not whole").isEmpty():
         labels = labels.unionByName(connected_components(found.where("not whole").select("src", "dst")))
     smallest = (
-        labels.join(nodes.select("node", "first_id"), "node")
-        .withColumn("group_id", F.min("first_id").over(Window.partitionBy("component")))
-        .select("node", "group_id")
+        labels.join(nodes.select("node", "first_row"), "node")
+        .withColumn("group_row", F.min("first_row").over(Window.partitionBy("component")))
+        .select("node", "group_row")
     )
-    named = nodes.select("node", "first_id").join(smallest, "node", "left")
-    named = named.select("node", F.coalesce("group_id", "first_id").alias("group_id"))
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))
+    named = nodes.select("node", "first_row").join(smallest, "node", "left")
+    named = named.select("node", F.coalesce("group_row", "first_row").alias("stays"))
+    alone = F.col("node").isNull()
     return (
         marked.drop("keys")
         .join(named, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select(
+            "row",
+            "doc_id",
+            "n_shingles",
+            F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("component_id"),
+            (alone | (F.col("row") == F.col("stays.row"))).alias("kept"),
+        )
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, with its own columns."""
-    dropped = near_copies(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    dropped = _stored(dropped, "near-copies")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    numbered = _numbered(docs)
+    dropped = _stored(_grouped(numbered, shingle_words, percent).where("not kept").select("row"), "near-copies")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

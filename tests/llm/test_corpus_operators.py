@@ -123,6 +123,15 @@ def test_near_copies_equal_brute_force(spark, docs, monkeypatch, size, percent,
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_dropping_near_copies_keeps_unrelated_rows_without_or_with_shared_ids(spark):
+    text, near = prose(150, 21), prose(150, 21) + " more"
+    rows = [(1, text), (None, near), (None, prose(90, 22)), (None, None), (2, near), (2, prose(90, 23))]
+    rows += [(None, prose(90, 24)), (None, prose(90, 24) + " more"), (3, prose(90, 25)), (3, prose(90, 25))]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept)
+    assert got == Counter([rows[0], rows[2], rows[3], rows[5], rows[6], rows[8]])
+
+
 def test_repeated_passages_equal_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
