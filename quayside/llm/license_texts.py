@@ -31,5 +31,5 @@ LICENSE_NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("BSD", _BSD),
     ("ISC", _ISC),
-    ("all-rights-reserved", "Copyright notice: all rights reserved"),
+    ("all-rights-reserved", "All rights reserved"),
 )

@@ -5,7 +5,8 @@ everything but letters and digits left out.  Overlapping windows as long as a
 notice slide over the text; a window whose minimum under any of eight random
 orders equals a notice's is a candidate.  A window of similarity 0.8 is
 missed with a chance below one in 300,000.  A candidate counts when at least
-0.8 of the notice's shingles lie in the text around it.
+0.8 of the notice's shingles lie in the text around it.  A notice of fewer
+than five words is one shingle and found wherever all its words stand.
 
 Whole texts are scanned; a notice never spans two texts.  A NULL or empty
 text has no licence.
@@ -30,40 +31,55 @@ _ORDER = _random.integers(0, 1 << 63, (_BANDS, 2), np.uint64) * np.uint64(2) + n
 _FACTOR = _random.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Words are runs of ASCII letters, digits and bytes of other letters.
 _BETWEEN = ~np.array([chr(c).isalnum() and c < 128 or c >= 128 for c in range(256)])
+_MATCH_FIELDS = ("license", "first_word", "containment")
 _MATCH = pa.struct([("license", pa.string()), ("first_word", pa.int64()), ("containment", pa.float64())])
 
 
-def _shingled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the shingle at every word, and each row's first word."""
+def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and each row's first word."""
     starts, ends, first = words(data, offsets, _BETWEEN)
-    hashed = Fingerprints(lower_ascii(data)).of(starts, ends)
-    n = max(0, len(hashed) - SHINGLE_WORDS + 1)
+    return Fingerprints(lower_ascii(data)).of(starts, ends), first
+
+
+def _shingled(hashed: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hash of the ``size`` words from every word on."""
+    n = max(0, len(hashed) - size + 1)
     joined = np.zeros(n, np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(size):
         joined = mix(joined + hashed[k : k + n] * _FACTOR[k])
-    return joined, first
+    return joined
 
 
 class LicenseScanner:
     """Notices indexed by the minima of their shingles."""
 
     def __init__(self, notices: Sequence[tuple[str, str]] = LICENSE_NOTICES):
-        self.names, self.sets = [], []
+        self.names, self.sets, self.short = [], [], []
         for name, notice in notices:
             data = np.frombuffer(notice.encode(), np.uint8)
-            found, _ = _shingled(data, np.array([0, len(data)]))
-            if not len(found):
-                raise ValueError(f"a notice needs {SHINGLE_WORDS} words or more: {notice!r}")
+            hashed, _ = _hashed(data, np.array([0, len(data)]))
+            if not len(hashed):
+                raise ValueError(f"a notice needs words: {notice!r}")
+            if len(hashed) < SHINGLE_WORDS:
+                self.short.append((name, len(hashed), _shingled(hashed, len(hashed))[0]))
+                continue
             self.names.append(name)
-            self.sets.append(np.unique(found))
+            self.sets.append(np.unique(_shingled(hashed)))
         self.sizes = sorted({len(s) for s in self.sets})
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """Matches of every row, by place."""
-        joined, first = _shingled(data, offsets)
+        hashed, first = _hashed(data, offsets)
+        joined = _shingled(hashed)
         found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
+        runs = {size: _shingled(hashed, size) for size in {size for _, size, _ in self.short}}
+        for name, size, notice in self.short:
+            for start in np.flatnonzero(runs[size] == notice).tolist():
+                row = int(np.searchsorted(first, start, "right")) - 1
+                if start + size <= first[row + 1]:
+                    found[row].append(self._match(name, start - int(first[row]), 1.0, size))
         if not len(joined):
-            return found
+            return [self._best(f) for f in found]
         near = set()
         for a, b in _ORDER:
             ordered = (joined ^ a) * b
@@ -96,19 +112,24 @@ class LicenseScanner:
                 start = begin + int(inside.argmax())
                 if share >= CONTAINMENT and start > seen.get((t, row), -1):
                     seen[t, row] = start + size - 1
-                    found[row].append(
-                        {"license": self.names[t], "first_word": start - int(first[row]), "containment": share}
-                    )
+                    last = begin + len(inside) - 1 - int(inside[::-1].argmax())
+                    span = min(last - start, size - 1) + SHINGLE_WORDS
+                    found[row].append(self._match(self.names[t], start - int(first[row]), share, span))
         return [self._best(f) for f in found]
 
+    @staticmethod
+    def _match(name: str, first_word: int, containment: float, n_words: int) -> dict:
+        return {"license": name, "first_word": first_word, "containment": containment, "n_words": n_words}
+
     @staticmethod
     def _best(matches: list[dict]) -> list[dict]:
-        """Of matches at one place, such as two versions of a licence, the fullest."""
+        """Of matches that share words, such as two versions of a licence, the fullest, then the longest."""
         kept: list[dict] = []
-        for match in sorted(matches, key=lambda m: (-m["containment"], m["first_word"], m["license"])):
-            if all(abs(match["first_word"] - k["first_word"]) >= SHINGLE_WORDS for k in kept):
+        for match in sorted(matches, key=lambda m: (-m["containment"], -m["n_words"], m["first_word"], m["license"])):
+            start, end = match["first_word"], match["first_word"] + match["n_words"]
+            if all(end <= k["first_word"] or k["first_word"] + k["n_words"] <= start for k in kept):
                 kept.append(match)
-        return sorted(kept, key=lambda m: m["first_word"])
+        return [{k: m[k] for k in _MATCH_FIELDS} for m in sorted(kept, key=lambda m: m["first_word"])]
 
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:

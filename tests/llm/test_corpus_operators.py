@@ -189,6 +189,18 @@ def test_licences_by_containment(docs):
     assert all(not r.matches for r in licenses.scan_licenses(docs).collect())
 
 
+def test_every_licence_notice_is_found_inside_prose(spark):
+    notices = licenses.LICENSE_NOTICES
+    rows = [(k, f"{prose(30, k)}. {notice}. {prose(30, k + 99)}") for k, (_, notice) in enumerate(notices)]
+    rows += [(-1, "All rights reserved."), (-2, "All rights"), (-3, "reserved")]
+    rows += [(-4, "All rights reserved. Released under the MIT License.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    got = {r.doc_id: [(m.license, m.first_word) for m in r.matches] for r in found}
+    want = {k: [(name, 30)] for k, (name, _) in enumerate(notices)}
+    reserved = ("all-rights-reserved", 0)
+    assert got == want | {-1: [reserved], -2: [], -3: [], -4: [reserved, ("MIT", 3)]}
+
+
 def test_page_text_of_unseen_layouts():
     model = pages.ContentModel(pages.labelled_pages())
     wrong = total = 0
