@@ -201,6 +201,22 @@ def test_every_licence_notice_is_found_inside_prose(spark):
     assert got == want | {-1: [reserved], -2: [], -3: [], -4: [reserved, ("MIT", 3)]}
 
 
+def test_licence_headers_name_their_own_version_and_family():
+    scanner = licenses.LicenseScanner()
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+        "any later version."
+    )
+    for work, kind, version, want in (
+        ("program", "", "2", "GPL-2.0-or-later"), ("program", "", "3", "GPL-3.0-or-later"),
+        ("library", "Lesser ", "2.1", "LGPL-2.1-or-later"), ("program", "Lesser ", "3", "LGPL-3.0-or-later"),
+        ("program", "Affero ", "3", "AGPL-3.0-or-later"),
+    ):
+        data = licenses.np.frombuffer(header.format(work, kind, version).encode(), licenses.np.uint8)
+        assert [m["license"] for m in scanner.scan(data, licenses.np.array([0, len(data)]))[0]] == [want]
+
+
 def test_page_text_of_unseen_layouts():
     model = pages.ContentModel(pages.labelled_pages())
     wrong = total = 0
