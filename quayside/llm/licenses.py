@@ -14,6 +14,7 @@ text has no licence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -50,11 +51,27 @@ def _shingled(hashed: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return joined
 
 
+def _fullest(places: list[int], shingles: list[int], length: int) -> tuple[int, int, int]:
+    """Most different shingles within ``length`` words, and the first and last index of that stretch."""
+    held: Counter = Counter()
+    best, first = (0, 0, 0), 0
+    for last, shingle in enumerate(shingles):
+        held[shingle] += 1
+        while places[last] - places[first] >= length:
+            held[shingles[first]] -= 1
+            if not held[shingles[first]]:
+                del held[shingles[first]]
+            first += 1
+        if len(held) > best[0]:
+            best = len(held), first, last
+    return best
+
+
 class LicenseScanner:
     """Notices indexed by the minima of their shingles."""
 
     def __init__(self, notices: Sequence[tuple[str, str]] = LICENSE_NOTICES):
-        self.names, self.sets, self.short = [], [], []
+        self.names, self.sets, self.lengths, self.short = [], [], [], []
         for name, notice in notices:
             data = np.frombuffer(notice.encode(), np.uint8)
             hashed, _ = _hashed(data, np.array([0, len(data)]))
@@ -65,6 +82,7 @@ class LicenseScanner:
                 continue
             self.names.append(name)
             self.sets.append(np.unique(_shingled(hashed)))
+            self.lengths.append(len(hashed) - SHINGLE_WORDS + 1)
         self.sizes = sorted({len(s) for s in self.sets})
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
@@ -97,7 +115,7 @@ class LicenseScanner:
                     if len(members) == size:
                         hits = np.flatnonzero(minima == ((members ^ a) * b).min()) * step
                         near.update((t, int(p) // size) for p in hits)
-        seen: dict[tuple[int, int], int] = {}
+        seen: set[tuple[int, int, int, int]] = set()
         for t, place in sorted(near):
             members, size = self.sets[t], len(self.sets[t])
             at = place * size
@@ -107,16 +125,29 @@ class LicenseScanner:
                 end = min(at + 3 * size, int(first[row + 1]) - SHINGLE_WORDS + 1)
                 if end <= begin:
                     continue
-                inside = np.isin(joined[begin:end], members)
-                share = len(np.unique(joined[begin:end][inside])) / size
-                start = begin + int(inside.argmax())
-                if share >= CONTAINMENT and start > seen.get((t, row), -1):
-                    seen[t, row] = start + size - 1
-                    last = begin + len(inside) - 1 - int(inside[::-1].argmax())
-                    span = min(last - start, size - 1) + SHINGLE_WORDS
-                    found[row].append(self._match(self.names[t], start - int(first[row]), share, span))
+                places = np.flatnonzero(np.isin(joined[begin:end], members)) + begin
+                for start, last, share in self._copies(t, places.tolist(), joined[places].tolist()):
+                    if (t, row, start, last) not in seen:
+                        seen.add((t, row, start, last))
+                        span = last - start + SHINGLE_WORDS
+                        found[row].append(self._match(self.names[t], start - int(first[row]), share, span))
         return [self._best(f) for f in found]
 
+    def _copies(self, t: int, places: list[int], shingles: list[int]) -> Iterator[tuple[int, int, float]]:
+        """First and last shingle and containment of every copy of a notice, the fullest first."""
+        size, open_ = len(self.sets[t]), [(places, shingles)]
+        while open_:
+            places, shingles = open_.pop()
+            share = len(set(shingles)) / size
+            if share < CONTAINMENT:
+                continue
+            most, first, last = _fullest(places, shingles, self.lengths[t])
+            if most / size < CONTAINMENT:  # words were put in between
+                yield places[0], min(places[-1], places[0] + size - 1), share
+                continue
+            yield places[first], places[last], most / size
+            open_ += [(places[:first], shingles[:first]), (places[last + 1 :], shingles[last + 1 :])]
+
     @staticmethod
     def _match(name: str, first_word: int, containment: float, n_words: int) -> dict:
         return {"license": name, "first_word": first_word, "containment": containment, "n_words": n_words}

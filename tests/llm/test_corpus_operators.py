@@ -217,6 +217,15 @@ def test_licence_headers_name_their_own_version_and_family():
         assert [m["license"] for m in scanner.scan(data, licenses.np.array([0, len(data)]))[0]] == [want]
 
 
+def test_licence_notices_that_follow_each_other_are_all_found():
+    scanner = licenses.LicenseScanner()
+    texts = dict(licenses.LICENSE_NOTICES)
+    for names in (["MIT"] * 3, ["BSD-3-Clause"] * 2, ["GPL-2.0-or-later"] * 3, ["MIT", "ISC", "MIT"], ["ISC", "MIT"]):
+        data = licenses.np.frombuffer(" and ".join(texts[n] for n in names).encode(), licenses.np.uint8)
+        found = scanner.scan(data, licenses.np.array([0, len(data)]))[0]
+        assert [(m["license"], m["containment"]) for m in found] == [(n, 1.0) for n in names]
+
+
 def test_page_text_of_unseen_layouts():
     model = pages.ContentModel(pages.labelled_pages())
     wrong = total = 0
