@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import mix, shingles, text_slices
@@ -168,6 +168,11 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _with_least(df: DataFrame, key: str, value: str, least: str) -> DataFrame:
+    """``df`` with the smallest ``value`` of each ``key``, aggregated first so that no key needs one task for its rows."""
+    return df.join(df.groupBy(key).agg(F.min(value).alias(least)), key)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``row, document``: every row of ``docs`` under a number of its own, as ids may be NULL or repeated."""
     document = F.struct(*[docs[c] for c in docs.columns])
@@ -203,9 +208,7 @@ def _grouped(numbered: DataFrame, shingle_words: int, percent: int) -> DataFrame
         .agg(F.min(place).alias("first_row"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")),
         "shingle-sets",
     )
-    met = nodes.select("node", F.explode("keys").alias("key")).withColumn(
-        "first", F.min("node").over(Window.partitionBy("key"))
-    )
+    met = _with_least(nodes.select("node", F.explode("keys").alias("key")), "key", "node", "first")
     # A document meets others under several keys.  Its first partners are tied to
     # the least of them instead of to it, which leaves few different links.
     partners = met.where("first < node").groupBy("node").agg(F.array_sort(F.collect_set("first")).alias("firsts"))
@@ -240,11 +243,8 @@ def _grouped(numbered: DataFrame, shingle_words: int, percent: int) -> DataFrame
     labels = found.where("whole").select(F.col("src").alias("node"), F.col("dst").alias("component"))
     if not found.where("not whole").isEmpty():
         labels = labels.unionByName(connected_components(found.where("not whole").select("src", "dst")))
-    smallest = (
-        labels.join(nodes.select("node", "first_row"), "node")
-        .withColumn("group_row", F.min("first_row").over(Window.partitionBy("component")))
-        .select("node", "group_row")
-    )
+    members = labels.join(nodes.select("node", "first_row"), "node")
+    smallest = _with_least(members, "component", "first_row", "group_row").select("node", "group_row")
     named = nodes.select("node", "first_row").join(smallest, "node", "left")
     named = named.select("node", F.coalesce("group_row", "first_row").alias("stays"))
     alone = F.col("node").isNull()

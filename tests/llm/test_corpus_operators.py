@@ -132,6 +132,14 @@ def test_dropping_near_copies_keeps_unrelated_rows_without_or_with_shared_ids(sp
     assert got == Counter([rows[0], rows[2], rows[3], rows[5], rows[6], rows[8]])
 
 
+def test_least_of_a_common_key_is_aggregated_before_rows_move(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS key", "id AS value")
+    found = near_dedup._with_least(rows, "key", "value", "least")
+    assert {(r.key, r.least) for r in found.collect()} == {(0, 0), (1, 1)} and found.count() == 1000
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
+
+
 def test_repeated_passages_equal_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
