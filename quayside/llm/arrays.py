@@ -7,7 +7,9 @@ by a few numpy operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Powers kept for later; a longer text has its own, which go with it.
+_KEPT_POWERS = 1 << 21
 
 #: Space and the control characters tab to carriage return part words.
 SEPARATOR = np.zeros(256, bool)
@@ -29,10 +33,34 @@ def _power(which: str, n: int) -> np.ndarray:
         base = _BASE if which == "up" else _INVERSE
         grown = np.full(max(n, 1 << 16), base, np.uint64)
         grown[0] = 1
-        _powers[which] = np.multiply.accumulate(grown)
+        grown = np.multiply.accumulate(grown)
+        if n > _KEPT_POWERS:
+            return grown
+        _powers[which] = grown
     return _powers[which][:n]
 
 
+def return_memory() -> None:
+    """Give memory that is no longer used back to the system, as idle Python workers live on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def tidy(batches_to_batches: Callable) -> Callable:
+    """A function for ``mapInArrow`` that returns its memory at the end of a partition."""
+
+    @wraps(batches_to_batches)
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from batches_to_batches(batches)
+        finally:
+            return_memory()
+
+    return tidied
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (a bijection)."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.arrays import tidy
 from quayside.sources.workspace import run_folder
 
 _SORT_PREFIX = 48
@@ -116,7 +117,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ).select("_id", "_hash", "_content", F.sha2("_content", 256).alias("_digest"))
     folder = run_folder(docs.sparkSession, "copy-groups")
     ordered.mapInArrow(
-        _groups,
+        tidy(_groups),
         "doc_id long, text_sha256 string, keep_id long, group_size long, kept boolean, _edge boolean, _part int",
     ).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
@@ -160,7 +161,7 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     row_type = ordered.schema["_row"].dataType.simpleString()
     folder = run_folder(docs.sparkSession, "without-copies")
     ordered.mapInArrow(
-        _leaders, f"_row {row_type}, _mark struct<edge: boolean, part: int, hash: bigint>"
+        tidy(_leaders), f"_row {row_type}, _mark struct<edge: boolean, part: int, hash: bigint>"
     ).withColumn("_digest", F.when(F.col("_mark.edge"), F.sha2(normalised(F.col(f"_row.{text}")), 256))).write.parquet(
         folder
     )

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import mix, shingles, text_slices
+from quayside.llm.arrays import mix, shingles, text_slices, tidy
 from quayside.operators.graph import connected_components
 from quayside.sources.workspace import run_folder
 
@@ -60,7 +60,7 @@ def _digest(members: np.ndarray) -> bytes:
 def _signatures(size: int) -> Callable:
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, data, offsets in text_slices(batch.column("text")):
+            for at, to, data, offsets in text_slices(batch.column("text"), 1 << 20):
                 sets = list(shingles(data, offsets, size))
                 full = [k for k, s in enumerate(sets) if len(s)]
                 keys = [None] * len(sets)
@@ -78,18 +78,18 @@ def _signatures(size: int) -> Callable:
                     ["row", "doc_id", "n_shingles", "node", "keys"],
                 )
 
-    return signatures
+    return tidy(signatures)
 
 
 def _shingle_sets(size: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, data, offsets in text_slices(batch.column("text")):
+            for at, to, data, offsets in text_slices(batch.column("text"), 1 << 20):
                 rows = batch.slice(at, to - at).select(["node", "component", "blocks"])
                 members = pa.array([s.tobytes() for s in shingles(data, offsets, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*rows.columns, members], [*rows.schema.names, "members"])
 
-    return sets
+    return tidy(sets)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -159,7 +159,7 @@ def _links(percent: int) -> Callable:
                     whole = blocks == 1
         yield from search()
 
-    return links
+    return tidy(links)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:

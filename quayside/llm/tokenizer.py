@@ -16,15 +16,18 @@ import os
 import re
 import struct
 import sys
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.llm.arrays import Fingerprints, mix, text_slices
+from quayside.llm.arrays import Fingerprints, mix, return_memory, text_slices, tidy
 
 #: How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +39,7 @@ _PLAIN_PATTERN = re.compile(
 )
 _split_any = regex.compile(SPLIT_PATTERN)
 #: Pre-tokens remembered by a worker before it starts afresh (memory only).
-MEMO_ENTRIES = 800_000
+MEMO_ENTRIES = 250_000
 
 
 def _rare_characters() -> np.ndarray:
@@ -128,6 +131,7 @@ class BytePairEncoder:
     def __setstate__(self, state):
         self.__dict__.update(state)
         self._ready()
+        return_memory()
 
     def merge(self, piece: bytes, waiting: list[int]) -> bytes:
         """Packed ids of one pre-token that is not in the vocabulary.
@@ -263,11 +267,25 @@ class TokenColumns:
 
 
 def tokenize(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (packed binary) and ``n_tokens`` in place of any columns so named."""
-    columns = TokenColumns(docs.sparkSession, load_ranks(rank_file))
-    return docs.withColumn("token_ids", columns.encode(docs[text])).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+    """``docs`` with ``token_ids`` (packed binary) and ``n_tokens`` in place of any columns so named.
+
+    Rows leave a worker about a megabyte of text at a time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
+    kept = [field for field in docs.schema.fields if field.name not in ("token_ids", "n_tokens")]
+    names = [field.name for field in kept]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to, _, _ in text_slices(batch.column(text), 1 << 20):
+                rows = batch.slice(at, to - at)
+                ids = pa.array(shared.value.encode_batch(rows.column(text).to_pylist()), pa.binary())
+                counts = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.select(names).columns, ids, counts], [*names, "token_ids", "n_tokens"]
+                )
+
+    return docs.mapInArrow(tidy(encode), StructType(kept).add("token_ids", "binary").add("n_tokens", "long"))
 
 
 def default_rank_file() -> str:

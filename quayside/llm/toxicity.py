@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import warnings
 from collections import Counter
 
 import numpy as np
@@ -33,7 +34,7 @@ _HEAD, _TAIL = b"<the window follows here>", b"=~=~=~=~"
 _GRAM = 5
 _STRONGEST = 4
 #: Windows remembered by a worker before it starts afresh (memory only).
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 300_000
 
 
 def _windows(text: str | None) -> set[bytes]:
@@ -69,6 +70,8 @@ class ToxicityModel:
         classes = [[w for w, y in zip(windows, toxic, strict=True) if y == k] for k in (0, 1)]
         ordinary, harmful = (len(c) * w for c, w in zip(classes, weights, strict=True))
         self.prior = (harmful + 1) / (ordinary + harmful + 2)
+        #: Whether there were texts of both classes to learn from.
+        self.informed = all(classes)
         self.dictionaries = self._dictionaries(*classes)
         self._ready()
         self._calibrate(windows, np.array(toxic, float), np.array(weights, float) / min(weights))
@@ -209,5 +212,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with their own columns."""
-    return docs.where(fit(docs, labels).column(docs["text"]) < THRESHOLD)
+    """The rows of ``docs`` that are not predicted toxic, with their own columns.
+
+    Labels that don't show both classes tell nothing; then all rows stay, with a warning.
+    """
+    model = fit(docs, labels)
+    if not model.informed:
+        warnings.warn("no labelled texts of both classes: toxic documents can't be told and all stay", stacklevel=2)
+        return docs
+    return docs.where(model.column(docs["text"]) < THRESHOLD)
