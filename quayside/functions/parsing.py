@@ -24,6 +24,7 @@ DECIMAL_TYPE = "decimal(24,8)"
 
 _DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d)\z"
 _PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?\z"
+_LOCAL_NUMBER = r"^[+-]?(\d+|\d{1,3}(\.\d{3})+)(,\d+)?\z"
 _SIGNED_DIGITS = r"^[+-]?\d+\z"
 
 
@@ -51,6 +52,29 @@ def parse_timestamp(c: Column | str) -> Column:
     )
 
 
+def repair_timestamp(c: Column | str) -> Column:
+    """Timestamps as :func:`parse_timestamp` reads them, and those with common damage.
+
+    Surrounding spaces, one-digit days and months and ``yyyy-MM-dd HH:mm:ss`` are
+    read too; impossible dates and all other text give NULL.
+    """
+    t = F.trim(_col(c))
+    padded = F.regexp_replace(F.regexp_replace(t, r"^(\d)/", "0$1/"), r"^(\d{2})/(\d)/", "$1/0$2/")
+    day_first = F.regexp_replace(padded, r"^(\d{4})-(\d{2})-(\d{2}) ", "$3/$2/$1 ")
+    return parse_timestamp(day_first)
+
+
+def parse_local_number(c: Column | str) -> Column:
+    """A number in local notation as ``decimal(24,8)``: dots group thousands, a comma starts the decimals.
+
+    ``1.234,5`` is 1234.5 and ``1.234`` is 1234; text that groups its digits
+    otherwise is NULL.
+    """
+    c = _col(c)
+    plain = F.translate(F.translate(c, ".", ""), ",", ".")
+    return F.when(c.rlike(_LOCAL_NUMBER), plain.try_cast(DECIMAL_TYPE))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Turn decimal-comma text into ``decimal(24,8)``.
 

@@ -83,35 +83,42 @@ def pagerank(
     raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds")
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges(u, v)`` with the least node ``m`` among ``u`` and its ``v``; aggregated before rows move."""
+    least = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return edges.join(least, "u")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)``: the smallest node reachable ignoring edge direction."""
+    """``(node, component)``: the smallest node reachable ignoring edge direction.
+
+    Edges are contracted to stars.  A round links the larger neighbours of every
+    node to its least neighbour, then does the same with the smaller ones.  That
+    keeps components whole and roughly halves distances, so a chain of thousands
+    of links takes about as many rounds as its length has binary digits.
+    """
     checkpoint_root(edges.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = _nodes(edges).select("node", F.col("node").alias("component")).checkpoint()
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = links.where("u <> v").distinct().checkpoint()
+    before = None
     while True:
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("offer"))
-        )
-        new = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-                (F.col("offer") < F.col("component")).alias("changed"),
-            )
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smaller = _with_least(larger).select("u", "v", "m")
+        links = (
+            smaller.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.*")
+            .where("u <> v")
+            .distinct()
             .checkpoint()
         )
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("node", "component")
-        if changed == 0:
-            return labels
+        # Stars no longer change; their edges are compared by count and an order-free sum.
+        after = tuple(links.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if after == before:
+            break
+        before = after
+    centres = _nodes(edges).join(links.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left")
+    return centres.select("node", F.coalesce("component", "node").alias("component")).checkpoint()
 
 
 def hops_from(edges: DataFrame, source: str) -> DataFrame:
