@@ -44,7 +44,9 @@ def counts(df, name):
 def test_loading_one_year_keeps_the_others(spark, tmp_path):
     jobs.load_archives(spark, archive(spark, [2021, 2022]), (2021, 2022), str(tmp_path))
     after = counts(jobs.load_archives(spark, archive(spark, [2022], 3), (2022,), str(tmp_path)), "rows_written")
-    assert after[("atracacao_fato", 2021)] == 1 and after[("atracacao_fato", 2022)] == 3
+    assert after == {("atracacao_fato", 2022): 3, ("carga_fato", 2022): 1}
+    stored = counts(jobs.lake_counts(spark, str(tmp_path)), "rows_written")
+    assert stored[("atracacao_fato", 2021)] == 1 and stored[("atracacao_fato", 2022)] == 3
 
 
 def test_refresh_without_cargo_clears_the_old_cargo(spark, tmp_path):
