@@ -17,6 +17,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*+"|'[^']*+'|[^'">]++)*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S
 )
 _SILENT = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "button"}
+#: Without an end tag, the rest of the page is their code.
+_CODE = {"script", "style"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -40,14 +43,38 @@ _TAGS = (
     {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset", "dialog"}, {"head"}, {"article"},
     {"main"}, {"p", "blockquote", "pre"}, {"h1"}, {"h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol"}, {"div", "section"},
 )
+#: What parts of class names, ids and roles say about an element.
 _NAMES = (
-    r"nav|menu|breadcrumb|pagination|toolbar", r"side-?bar|widget|related|recommend|trending|share|social|tags",
-    r"\bads?\b|advert|sponsor|promo|banner", r"comment|reply|replies|discussion|disqus", r"footer|copyright|legal",
-    r"cookie|notice|consent|popup|modal|alert|newsletter|subscribe|signup|login|search", r"header|masthead|topbar",
-    r"content|article|post-?body|entry|story|main-?text|body-?text",
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar",
+    "sidebar side widget widgets related recommended recommendations trending share sharing social tags",
+    "ad ads advert adverts advertisement sponsor sponsored promo promotion banner",
+    "comment comments reply replies discussion discussions disqus",
+    "footer copyright legal complementary",
+    "cookie cookies notice notices consent popup modal alert newsletter subscribe signup login search",
+    "header masthead topbar",
+    "content article post entry story text",
 )
-_NAME = [re.compile(n) for n in _NAMES]
-_BIASES = 6  # root, any element, link-heavy, long text, sentence, no text
+_MEANING = {word: k for k, words in enumerate(_NAMES) for word in words.split()}
+#: Parts that only say where or how; with any other part a name tells nothing ("comment-free").
+_PLAIN_PARTS = set(
+    "main site page top bottom left right primary secondary list section area box wrap wrapper container inner outer "
+    "bar block item items links body posts form thread title global bottom info contentinfo".split()
+)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+
+
+def named_meanings(attributes: str) -> set[int]:
+    """Numbers of the groups that an element's class names, id and role belong to."""
+    found = set()
+    for quoted in _NAMED.findall(attributes):
+        for name in "".join(quoted).split():
+            parts = [part.rstrip("0123456789") for part in re.split(r"[-_]+", name)]
+            if all(not part or part in _MEANING or part in _PLAIN_PARTS for part in parts):
+                found |= {_MEANING[part] for part in parts if part in _MEANING}
+    return found
+
+
+_BIASES = 7  # root, any element, link-heavy, long text, sentence, no text, whole page as the main part
 
 
 class PageTree:
@@ -58,6 +85,12 @@ class PageTree:
         self.blocks: list[tuple[int, str]] = []
         self.linked, self.length = [0], [0]
         open_, pieces, links, at = [0], [], 0, 0
+        depth_of, endless = Counter(), set()  # open elements by tag; tags without a further end tag
+
+        def close(upto: int) -> None:
+            for k in open_[upto:]:
+                depth_of[self.tag[k]] -= 1
+            del open_[upto:]
 
         def flush() -> None:
             if pieces:
@@ -80,9 +113,16 @@ class PageTree:
             if not found[2]:
                 continue
             closing, tag = bool(found[1]), found[2].lower()
-            if tag in _SILENT and not closing:
+            if tag in _SILENT:
+                if closing or found[3].endswith("/") or tag in endless:
+                    continue
                 end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if end:
+                    at = end.end()
+                elif tag in _CODE:
+                    break
+                else:  # an element that never ends hides nothing but its tag
+                    endless.add(tag)
                 continue
             if tag == "a":
                 links = 0 if closing else 1
@@ -96,19 +136,21 @@ class PageTree:
             if tag in _VOID or tag == "html":
                 continue
             if closing:
-                if any(self.tag[k] == tag for k in open_[1:]):
-                    while self.tag[open_.pop()] != tag:
-                        pass
+                if depth_of[tag]:
+                    upto = len(open_) - 1
+                    while self.tag[open_[upto]] != tag:
+                        upto -= 1
+                    close(upto)
                 continue
             if self.tag[open_[-1]] == "p" or tag == "body" and self.tag[open_[-1]] == "head":
-                open_.pop()
+                close(len(open_) - 1)
             family = _FAMILY.get(tag)
-            if family:
+            if family and any(depth_of[t] for t, f in _FAMILY.items() if f == family):
                 for depth in range(len(open_) - 1, 0, -1):
                     if self.tag[open_[depth]] in _HOLDERS and family != "tr":
                         break
                     if _FAMILY.get(self.tag[open_[depth]]) == family:
-                        del open_[depth:]
+                        close(depth)
                         break
             self.parent.append(open_[-1])
             self.tag.append(tag)
@@ -116,13 +158,20 @@ class PageTree:
             self.linked.append(0)
             self.length.append(0)
             open_.append(len(self.tag) - 1)
+            depth_of[tag] += 1
         flush()
 
     def features(self) -> list[list[int]]:
         """The numbers of the features that each element has."""
         rows = []
+        meanings = [named_meanings(a) if a else set() for a in self.attributes]
+        main = len(_NAMES) - 1
+        # Without an element that names itself the main part, the page or its plain containers may be it.
+        unmarked = not any(tag in ("article", "main") or main in m for tag, m in zip(self.tag, meanings))
         for k, tag in enumerate(self.tag):
             row = [0 if k == 0 else 1]
+            if unmarked and (tag in ("html", "body") or tag in ("div", "section") and not meanings[k]):
+                row.append(6)
             n = self.length[k]
             if not n:
                 row.append(5)
@@ -131,9 +180,7 @@ class PageTree:
             elif n > 80:
                 row.append(3)
             row += [_BIASES + i for i, group in enumerate(_TAGS) if tag in group]
-            named = " ".join(re.findall(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", self.attributes[k]))
-            if named:
-                row += [_BIASES + len(_TAGS) + i for i, name in enumerate(_NAME) if name.search(named)]
+            row += [_BIASES + len(_TAGS) + i for i in sorted(meanings[k])]
             rows.append(row)
         return rows
 
@@ -231,15 +278,22 @@ def labelled_pages(count: int = 120, seed: int = 3) -> list[tuple[PageTree, list
                 lambda: f"<blockquote{keep}><p{keep}>{prose(20)}</p></blockquote>", clutter,
                 lambda: f"<div{keep}>{paragraphs(keep)}</div>",
             ])()
-        frame = r.choice(["<article{k}>{b}</article>", "<main{k}><article{k}>{b}</article></main>", "<main{k}>{b}</main>",
-                          "<div{k} class='content'>{b}</div>", "<div{k} id='article-body'>{b}</div>"])
+        # The page itself counts as the main part unless an element names itself so.
+        whole = r.random() < 0.4
+        frame = r.choice(["{b}", "{b}", "<div{k}>{b}</div>", "<div{k}><div{k}><section{k}>{b}</section></div></div>"]) if whole else r.choice([
+            "<article{k}>{b}</article>", "<main{k}><article{k}>{b}</article></main>", "<main{k}>{b}</main>",
+            "<div{k} class='content'>{b}</div>", "<div{k} id='article-body'>{b}</div>",
+        ])
         before, after = ("".join(clutter() for _ in range(r.randrange(4))) for _ in range(2))
         top = r.choice(["", f"<header><h1>{prose(2)}</h1>{links()}</header>", f"<div{named('header', 'masthead')}>{prose(3)}</div>"])
         foot = r.choice(["", f"<footer>{prose(6)}</footer>", f"<footer><p>{prose(6)}</p></footer>", f"<div{named('footer')}>{prose(8)}</div>"])
-        return f"<html><head><meta></head><body>{top}{before}{frame.format(k=keep, b=body)}{after}{foot}</body></html>"
+        return f"<html><head><meta></head><body{keep if whole else ''}>{top}{before}{frame.format(k=keep, b=body)}{after}{foot}</body></html>"
 
     trees = [PageTree(page()) for _ in range(count)]
-    return [(t, [int("data-keep" in a) for a in t.attributes]) for t in trees]
+    labels = [[int("data-keep" in a) for a in t.attributes] for t in trees]
+    for tree, kept in zip(trees, labels):
+        kept[0] = kept[tree.tag.index("body")]
+    return list(zip(trees, labels))
 
 
 def main_text(page: Column, model: ContentModel) -> Column:

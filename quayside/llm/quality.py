@@ -136,6 +136,10 @@ class BoostedTrees:
         self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         self.nodes: list[tuple[int, float, int, int, float]] = []
         self.roots: list[int] = []
+        #: Whether there were rows of both classes to learn from; if not, every row scores alike.
+        self.informed = 0 < y.sum() < len(y)
+        if not self.informed:
+            return
         edges = [np.unique(np.quantile(v, np.linspace(0, 1, bins + 1)[1:-1])) for v in x.T]
         binned = np.column_stack([np.searchsorted(e, v, "left") for e, v in zip(edges, x.T, strict=True)])
         raw = np.full(len(y), self.start)
@@ -189,7 +193,10 @@ class BoostedTrees:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row."""
-        return 1 / (1 + np.exp(-(self.start + sum(self._tree(x, r) for r in self.roots))))
+        raw = np.full(len(x), self.start)
+        for root in self.roots:
+            raw += self._tree(x, root)
+        return 1 / (1 + np.exp(-raw))
 
 
 def fit(counts: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> BoostedTrees:
@@ -201,7 +208,10 @@ def fit(counts: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Counts, rule outcome, probability of being good and verdict for every row of ``docs``."""
+    """Counts, rule outcome, probability of being good and verdict for every row of ``docs``.
+
+    Without labels of both classes the rules alone decide.
+    """
     folder = run_folder(docs.sparkSession, "text-counts")
     text_counts(docs).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
@@ -215,7 +225,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         counts.withColumn("good_probability", probability(*COUNTS))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("good_probability") >= THRESHOLD))
+        .withColumn("kept", ~failed & ((F.col("good_probability") >= THRESHOLD) | F.lit(not trees.informed)))
     )
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -277,3 +278,43 @@ def test_empty_tables(spark):
         repeats.remove_repeats, mixing.mix_sources, licenses.scan_licenses, quality.text_counts,
     )
     assert [f(empty).count() for f in operators] == [0] * len(operators)
+
+
+LONG = "A long paragraph about harbours and ships, made up for the test, with words enough to read as prose."
+
+
+@pytest.mark.parametrize(("body", "want"), [
+    (f"<h1>T</h1><p>{LONG}</p>", f"T\n\n{LONG}"),
+    (f"<nav><ul><li><a href=x>Home</a></ul></nav><h1>T</h1><p>{LONG}</p><footer>c</footer>", f"T\n\n{LONG}"),
+    (f"<div><div><h1>T</h1><p>{LONG}</p><p>Short.</p></div></div>", f"T\n\n{LONG}\n\nShort."),
+    (f"<header><svg/><h1>Site</h1></header><article><h1>T</h1><p>{LONG}</p></article>", f"T\n\n{LONG}"),
+    (f"<article><h1>T</h1><button><select><p>{LONG}</p></article>", f"T\n\n{LONG}"),
+    (f"<article><p id='comment-free'>{LONG}</p><p class='header-less'>{LONG}</p></article>", f"{LONG}\n\n{LONG}"),
+    (f"<h1>T</h1><p>{LONG}</p><div class='comment-list'><p>{LONG}</p></div><div id=ad1>{LONG}</div>", f"T\n\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><script>if (a < b) {{ '<p>{LONG}</p>'", LONG),
+    (LONG, LONG),
+])
+def test_page_text_without_and_with_telling_markup(body, want):
+    assert pages.ContentModel(pages.labelled_pages()).extract(f"<html><body>{body}</body></html>") == want
+
+
+def test_deeply_nested_and_unclosed_tags_take_linear_time():
+    model = pages.ContentModel(pages.labelled_pages())
+    start = time.perf_counter()
+    assert LONG in model.extract("<div>" * 20_000 + f"<p>{LONG}</p>" + "</section></p>" * 20_000)
+    model.extract("<button>x<select>y" * 20_000)
+    assert time.perf_counter() - start < 4
+
+
+def test_null_and_empty_pages(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, f"<p>{LONG}</p>")], "page_id long, html string")
+    text = pages.main_text(rows["html"], pages.ContentModel(pages.labelled_pages()))
+    assert [r.t for r in rows.select(text.alias("t")).collect()] == ["", "", LONG]
+    assert rows.limit(0).select(text.alias("t")).count() == 0
+
+
+@pytest.mark.parametrize("quality_label", [None, 1])
+def test_quality_without_labels_of_both_classes(docs, quality_label):
+    labels = docs.sparkSession.createDataFrame([(9, quality_label), (10, quality_label)], "doc_id long, quality int")
+    judged = quality.judge(docs, labels).collect()
+    assert len(judged) == docs.count() and all(r.kept != r.base_failed for r in judged)
