@@ -16,6 +16,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 TYPES = ("none", *KINDS, "secret")
 LONGEST_SEGMENT = 5
+#: Words of a run whose candidates are held at a time; results don't depend on it.
+REGION_WORDS = 500
 #: How much more likely a segment must be than no entity to be added, as log odds.
 MARGIN = 2.0
 
@@ -102,41 +108,53 @@ def _span_features(span: str, before: list[str], words: int) -> list[float]:
     ]
 
 
-def _segments(text: str, region: list[tuple[int, int]], before: list[str]) -> list[tuple[int, int, int, int, list]]:
-    """``(first word, word past the last, start, end, features)`` of a region's candidates."""
+def _segments(
+    text: str, region: np.ndarray, before: list[str], first: int = 0, last: int | None = None
+) -> list[tuple[int, int, int, int, list]]:
+    """``(first word, word past the last, start, end, features)`` of the candidates that begin at words ``first`` to ``last``."""
     made = []
-    words = before + [text[a:b] for a, b in region]
-    for i in range(len(region)):
+    last = len(region) if last is None else min(last, len(region))
+    bounds = region[max(0, first - 2) : last + LONGEST_SEGMENT].tolist()
+    lead = before if first < 2 else []
+    words = lead + [text[a:b] for a, b in bounds[: last - max(0, first - 2)]]
+    for i in range(first, last):
+        here = i - max(0, first - 2)
+        context = words[max(0, here + len(lead) - 2) : here + len(lead)]
         for j in range(i + 1, min(i + LONGEST_SEGMENT, len(region)) + 1):
-            start, end = region[i][0], region[j - 1][1]
+            start, end = bounds[here][0], bounds[here + j - i - 1][1]
             while start < end and text[start] in _OUTER:
                 start += 1
             while end > start and text[end - 1] in _OUTER:
                 end -= 1
-            context = words[max(0, i + len(before) - 2) : i + len(before)]
             made.append((i, j, start, end, _span_features(text[start:end], context, j - i)))
     return made
 
 
-def _regions(text: str) -> list[tuple[list[tuple[int, int]], list[str]]]:
-    """Runs of neighbouring words that hold digits or ``@``, each with the two words before it."""
-    regions, at = [], 0
+def _words_before(text: str, start: int) -> list[str]:
+    """The last two whole words before a position, however long they are."""
+    reach = 64
+    while len(found := text[max(0, start - reach) : start].split()) < 3 and reach < start:
+        reach *= 4
+    return found[-2:]
+
+
+def _regions(text: str) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Runs of neighbouring words that hold digits or ``@`` (start and end of each), and the two words before."""
+    at = 0
     while mark := _MARK.search(text, at):
         start = mark.start()
         while start > at and not text[start - 1].isspace():
             start -= 1
-        region = []
-        lead = text[max(0, start - 60) : start].split()[-2:]
+        lead, region = _words_before(text, start), array("q")
         while word := _WORD.match(text, start):
             if not _MARK.search(word[0]):
                 break
-            region.append(word.span())
+            region.extend(word.span())
             start = word.end()
             while start < len(text) and text[start].isspace():
                 start += 1
-        regions.append((region, lead))
-        at = max(region[-1][1], mark.end())
-    return regions
+        at = max(region[-1], mark.end())
+        yield np.frombuffer(region, np.int64).reshape(-1, 2), lead
 
 
 class SegmentModel:
@@ -186,22 +204,30 @@ class SegmentModel:
         return np.exp(scores + outside[:, None])
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """``(start, type, end)`` of the entities in the best segmentation."""
+        """``(start, type, end)`` of the entities in the best segmentation.
+
+        Candidates are made and scored some hundred words at a time; of the words
+        passed, only the best way to reach them is kept.
+        """
         found = []
         for region, before in _regions(text):
-            segments = _segments(text, region, before)
-            scores = self._scores(segments, np.array([s[4] for s in segments], float))
-            scores[:, 1:] -= MARGIN
-            best, back = [0.0] + [-np.inf] * len(region), [None] * (len(region) + 1)
-            for k, (i, j, *_) in enumerate(segments):
-                t = int(scores[k].argmax())
-                if best[i] + scores[k, t] > best[j]:
-                    best[j], back[j] = best[i] + scores[k, t], (i, k, t)
-            at = len(region)
+            n = len(region)
+            best = np.full(n + 1, -np.inf)
+            best[0] = 0.0
+            back = np.zeros((n + 1, 4), np.int64)  # first word, type, start, end
+            for first in range(0, n, REGION_WORDS):
+                segments = _segments(text, region, before, first, first + REGION_WORDS)
+                scores = self._scores(segments, np.array([s[4] for s in segments], float))
+                scores[:, 1:] -= MARGIN
+                kinds, tops = scores.argmax(1).tolist(), scores.max(1).tolist()
+                for (i, j, start, end, _), t, top in zip(segments, kinds, tops, strict=True):
+                    if best[i] + top > best[j]:
+                        best[j], back[j] = best[i] + top, (i, t, start, end)
+            at = n
             while at:
-                at, k, t = back[at]
+                at, t, start, end = back[at].tolist()
                 if t:
-                    found.append((segments[k][2], t, segments[k][3]))
+                    found.append((start, t, end))
         return sorted(found)
 
 
@@ -264,11 +290,9 @@ def find_personal_data(text: Column, model: SegmentModel) -> Column:
                 continue
             base = [(a, k + 1, b) for a, k, b in pattern_spans(t)]
             kinds = [k for _, k, _ in base]
-            taken = sorted((a, b) for a, _, b in base)
-            added = []
-            for a, k, b in model.spans(t):
-                if not any(x < b and a < y for x, y in taken):
-                    added.append((a, k, b))
+            starts, ends = [a for a, _, _ in base], [0, *accumulate((b for _, _, b in base), max)]
+            # Free are spans that begin after the end of every pattern span that starts before they end.
+            added = [(a, k, b) for a, k, b in model.spans(t) if ends[bisect_left(starts, b)] <= a]
             rows.append((*(kinds.count(k) for k in range(1, 5)), hashlib.sha256(_joined(base).encode()).hexdigest(),
                          _joined(sorted(base + added))))
         return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -318,3 +319,28 @@ def test_quality_without_labels_of_both_classes(docs, quality_label):
     labels = docs.sparkSession.createDataFrame([(9, quality_label), (10, quality_label)], "doc_id long, quality int")
     judged = quality.judge(docs, labels).collect()
     assert len(judged) == docs.count() and all(r.kept != r.base_failed for r in judged)
+
+
+def test_runs_of_numbers_need_little_memory_and_whole_words_before_them(monkeypatch):
+    model = personal_data.SegmentModel(personal_data.training_examples())
+    r = random.Random(12)
+    text = " ".join(r.choice(["555-0100", "(212) 555-0147", "17", "a1b", "4111 1111", "x"]) for _ in range(900))
+    whole = model.spans(text)
+    for size in (1, 7, 5000):
+        monkeypatch.setattr(personal_data, "REGION_WORDS", size)
+        assert model.spans(text) == whole
+    monkeypatch.undo()
+    numbers = " ".join(str(r.randrange(10**6)) for _ in range(60_000))
+    tracemalloc.start()
+    model.spans(numbers)
+    assert tracemalloc.get_traced_memory()[1] < 200 * len(numbers) // 6
+    tracemalloc.stop()
+    assert personal_data._words_before("key " + "x" * 5000 + "  ", 5006) == ["key", "x" * 5000]
+
+
+def test_personal_data_of_null_and_empty_texts(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("a@b.example 10.0.0.1",)], "text string")
+    found = personal_data.find_personal_data(rows["text"], personal_data.SegmentModel(personal_data.training_examples()))
+    got = [r.f for r in rows.select(found.alias("f")).collect()]
+    assert [(f.n_email, f.n_ip, f.spans) for f in got] == [(0, 0, "")] * 2 + [(1, 1, "email:0:11,ip:12:20")]
+    assert rows.limit(0).select(found.alias("f")).count() == 0
