@@ -19,6 +19,7 @@ counts one token.  An empty table gives an empty mix.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,12 +147,15 @@ def mix_sources(
         "document-tokens",
     )
     plan = _stored(_partial_passes(counted, mix_weights(counted, evenness, limit)), "mix-plan")
-    copies = F.col("_full") + (place <= F.col("_last")).cast("int")
+    # The plan travels as one column under a name that ``docs`` doesn't have.
+    free = next(name for k in count() if (name := f"mix_plan_{k}") not in docs.columns)
+    plan = plan.select(F.struct(*plan.columns).alias(free))
+    copies = F.col(f"{free}._full") + (place <= F.col(f"{free}._last")).cast("int")
     return (
-        docs.join(plan, docs[source].eqNullSafe(plan["_source"]))
+        docs.join(plan, docs[source].eqNullSafe(F.col(f"{free}._source")))
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), copies)))
         .withColumn("mix_order", F.xxhash64(F.col("mix_pass"), docs[doc_id]))
-        .drop("_source", "_full", "_last")
+        .drop(free)
     )
 
 

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from quayside.llm import (
     content_sort,
@@ -344,3 +345,11 @@ def test_personal_data_of_null_and_empty_texts(spark):
     got = [r.f for r in rows.select(found.alias("f")).collect()]
     assert [(f.n_email, f.n_ip, f.spans) for f in got] == [(0, 0, "")] * 2 + [(1, 1, "email:0:11,ip:12:20")]
     assert rows.limit(0).select(found.alias("f")).count() == 0
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = [(k, "a b c", "large" if k % 3 else None, k, "f", 1.5) for k in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source long, _full string, _last double")
+    docs = docs.withColumn("mix_plan_0", F.lit("p"))
+    mixed = mixing.mix_sources(docs).select(docs.columns).distinct().collect()
+    assert {(r.doc_id, r._source, r._full, r._last, r.mix_plan_0) for r in mixed} == {(k, k, "f", 1.5, "p") for k in range(90)}
