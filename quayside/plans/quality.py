@@ -146,23 +146,22 @@ def input_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Berthing ids filed more than once in a year: exact copies or conflicting versions."""
+    """Berthing ids filed more than once in a year: exact copies or conflicting versions.
+
+    Ids are counted first; only rows of repeated ones are compared in full.
+    """
     calls = read_table(spark, root, "port_calls")
-    everything = F.struct(*[F.col(c) for c in calls.columns])
-    per_year = (
-        calls.groupBy("source_year", "id_atracacao")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("versions"))
-        .where(F.col("copies") > 1)
-    )
-    years = calls.groupBy("id_atracacao").agg(F.count_distinct("source_year").alias("years"))
-    j = per_year.join(years, "id_atracacao")
-    return j.select(
-        "source_year",
-        "id_atracacao",
-        F.col("copies").cast("bigint"),
-        F.col("versions").cast("bigint"),
-        F.when(F.col("versions") == 1, F.lit("exact")).otherwise(F.lit("conflicting")).alias("kind"),
-        (F.col("years") - 1).cast("bigint").alias("other_years"),
+    keys = ["source_year", "id_atracacao"]
+    filed = calls.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = filed.where("copies > 1")
+    versions = calls.join(repeated.select(*keys), keys, "left_semi").distinct().groupBy(*keys)
+    years = filed.groupBy("id_atracacao").agg((F.count(F.lit(1)) - 1).alias("other_years"))
+    return repeated.join(versions.agg(F.count(F.lit(1)).alias("versions")), keys).join(years, "id_atracacao").select(
+        *keys,
+        "copies",
+        "versions",
+        F.when(F.col("versions") == 1, "exact").otherwise("conflicting").alias("kind"),
+        "other_years",
     )
 
 

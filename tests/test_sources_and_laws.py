@@ -14,6 +14,7 @@ from quayside.plans import calls, cargo, facts, jobs, landing, quality
 from quayside.schemas import FILE_TYPES, table_columns
 from quayside.sources.links import extract_links
 from quayside.sources.tables import read_table
+from tests import brute
 
 
 @pytest.fixture(scope="module")
@@ -148,6 +149,52 @@ def test_input_checks_count_rows(spark, root):
             assert got[(table, y)] == years.get(y, 0)
 
 
+def test_input_checks_equal_plain_counts(spark, root):
+    """Every null, unparseable, repeated and orphan count, cell by cell."""
+    got = {tuple(x)[:4]: x[4] for x in quality.input_checks(spark, root).collect()}
+    tables = {t: pq.read_table(f"{root}/{t}.parquet").to_pylist() for t in FILE_TYPES}
+    times = {"data_atracacao", "data_chegada", "data_desatracacao", "data_inicio_operacao", "data_termino_operacao"}
+    codes = {"nacionalidade_do_armador", "flag_mc_operacao_atracacao"}
+
+    def readable(column, value):
+        if column in times:
+            return brute.parse_ts(value) is not None
+        if column in codes:
+            return re.fullmatch(r"[+-]?[0-9]+", value) is not None
+        if column.startswith("t_") and value in ("Zero", "Valor Discrepante"):
+            return True
+        return re.fullmatch(r"[+-]?[0-9]+([.][0-9]+)?", value.replace(",", ".")) is not None
+
+    keys = {"port_calls": "id_atracacao", "call_times": "id_atracacao", "cargo": "id_carga"}
+    parents = {"call_times": ("id_atracacao", "port_calls"), "cargo": ("id_atracacao", "port_calls"), "container_items": ("id_carga", "cargo")}
+    assert {k[0] for k in got} == set(tables)
+    for (table, year, check, column), n in got.items():
+        rows = [r for r in tables[table] if r["source_year"] == year]
+        if check == "rows":
+            want = len(rows)
+        elif check == "null":
+            want = sum(r[column] is None for r in rows)
+        elif check == "unparseable":
+            want = sum(r[column] is not None and not readable(column, r[column]) for r in rows)
+        elif check == "repeated_key":
+            want = sum(k > 1 for v, k in Counter(r[keys[table]] for r in rows).items() if v is not None)
+        else:
+            key, parent = parents[table]
+            held = {r[key] for r in tables[parent] if r["source_year"] == year}
+            want = sum(r[key] is not None and r[key] not in held for r in rows)
+        assert n == want, (table, year, check, column)
+
+
+def test_export_writes_one_ordered_file(spark, root):
+    back = jobs.export_report_file(spark, root)
+    (path,) = back.inputFiles()
+    header, *lines = open(path.removeprefix("file://"), encoding="utf-8").read().splitlines()
+    assert header.split(";") == back.columns
+    places = [back.columns.index(c) for c in ("localidade", "ano_inicio_operacao", "mes_inicio_operacao")]
+    order = [(cells[places[0]], int(cells[places[1]]), int(cells[places[2]])) for cells in (line.split(";") for line in lines)]
+    assert len(lines) == back.count() and order == sorted(order)
+
+
 def test_export_round_trip(spark, root):
     from quayside.plans import reports
 
