@@ -161,6 +161,31 @@ def calls_by_hand(rows):
     return out
 
 
+def check_voyages(spark, root, calls, cargo):
+    """Every voyage searched for among all calls of all ships."""
+    loaded, unloaded = defaultdict(Decimal), defaultdict(Decimal)
+    for r in cargo:
+        if r[5] == "Embarcados" and r[2] is not None and r[4] is not None:
+            loaded[r[2], r[4]] += r[9] or 0
+        if r[5] == "Desembarcados":
+            unloaded[r[2], r[3]] += r[9] or 0
+    ports, want = {c[2] for c in calls.values()} - {None}, {}
+    for (ident, destino), tonnes in loaded.items():
+        call = calls.get(ident)
+        if not call or not brute.imo_valid(call[6]) or call[2] is None or call[11] is None or destino not in ports - {call[2]}:
+            continue
+        visits = [(c[7], c[0]) for c in calls.values() if c[6] == call[6] and c[2] == destino and c[7] and c[7] >= call[11]]
+        when, arrival = min(visits, default=(None, None))
+        hours = when and (when - call[11]).total_seconds() / 3600
+        want[ident, destino] = call[2], tonnes, arrival, hours, None if arrival is None else unloaded[arrival, call[2]]
+    got = {(r.id_atracacao, r.destino): r for r in curated.coastal_voyages(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for key, (port, tonnes, arrival, hours, there) in want.items():
+        r = got[key]
+        assert (r.from_cdtup, r.loaded_tonnes, r.arrival_id, r.unloaded_tonnes) == (port, tonnes, arrival, there)
+        assert r.transit_hours == (None if hours is None else pytest.approx(hours))
+
+
 def test_curated_calls_and_cargo(spark, root):
     calls = calls_by_hand(rows_of(root, "port_calls"))
     stored = curated.curated_calls(spark, root)
@@ -189,6 +214,7 @@ def test_curated_calls_and_cargo(spark, root):
         got[r.source_year, r.id_carga] = (*r[:10], [tuple(e) for e in r["items"]], *r[11:])
     assert got == want
 
+    check_voyages(spark, root, calls, want.values())
     held = defaultdict(lambda: [Decimal(0), 0.0])
     for row in want.values():
         call = calls.get(row[2])

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from quayside.operators.changes import compare_copies, row_changes
+from quayside.operators.history import FactHistory
 from quayside.plans import cycle, jobs
 from quayside.plans.reports import monthly_report
 from quayside.schemas import FILE_TYPES, table_columns
@@ -160,3 +161,20 @@ def test_a_large_file_is_read_once_however_it_is_split(spark, tmp_path):
         assert sorted(r.id_atracacao for r in rows.select("id_atracacao").collect()) == list(range(20_000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_history_gives_back_every_delivery(spark, tmp_path):
+    schema = "year int, id long, a string"
+    deliveries = [
+        [(1, 1, "x"), (1, 1, "x"), (1, 2, None), (1, 3, "z")],
+        [(1, 1, "x"), (1, 2, None), (1, 4, "n")],
+        [(1, 1, "x"), (1, 1, "x"), (1, 2, None), (1, 3, "z")],
+    ]
+    history = FactHistory(spark, str(tmp_path), ["year", "id"])
+    for number in (1, 2, 3, 3):  # the latest one twice
+        history.record(spark.createDataFrame(deliveries[number - 1], schema), number)
+    for number, rows in enumerate(deliveries, 1):
+        assert Counter(map(tuple, history.as_of(number).collect())) == Counter(rows)
+    assert {tuple(r)[1:] for r in history.versions().collect()} == {
+        (1, 1, 1, 2), (1, 2, 2, 1), (1, 3, None, 2), (2, 1, None, 1), (3, 1, 1, 1), (3, 3, None, 1), (4, 2, 2, 1),
+    }
