@@ -271,3 +271,47 @@ def test_curated_choice_ignores_repeats_and_order(spark):
         (row,) = curate_calls(make_table(spark, "port_calls", order)).collect()
         assert (row.terminal, row.state, row.versions) == ("b", None, 3)
         assert row.data_desatracacao == dt.datetime(2021, 3, 5, 10)
+
+
+def replayed_by_hand(ships, berths):
+    """Mean wait in hours; every minute-exact event is looked up, no heap."""
+    leaving, waits, earliest = [], [], None
+    for a, b, left in ships:
+        start = max(a, earliest) if earliest else a
+        busy = sorted(x for x in leaving if x > start)
+        if len(busy) >= berths:
+            start = busy[len(busy) - berths]
+        leaving.append(start + (left - b))
+        waits.append((start - a).total_seconds() / 3600)
+        earliest = start
+    return sum(waits) / len(waits)
+
+
+def test_another_berth(spark, root):
+    ports = defaultdict(list)
+    for r in curate_calls(spark.read.parquet(f"{root}/port_calls.parquet")).collect():
+        a, b, left = r.data_chegada, r.data_atracacao, r.data_desatracacao
+        if None not in (r.cdtup, r.id_berco, a, b, left) and a <= b < left:
+            ports[r.cdtup].append((a, r.id_atracacao, b, left, r.id_berco))
+    got = {r.cdtup: r for r in berths.extra_berth_gain(spark, root).collect()}
+    assert got.keys() == ports.keys() and got
+    for port, ships in ports.items():
+        turns, row = [(a, b, left) for a, _, b, left, _ in sorted(ships)], got[port]
+        places = len({s[4] for s in ships})
+        assert (row.ships, row.berths) == (len(ships), places)
+        observed = sum((b - a).total_seconds() for a, b, _ in turns) / 3600 / len(turns)
+        assert row.observed_wait == pytest.approx(observed, abs=1e-9)
+        assert row.replay_wait == pytest.approx(replayed_by_hand(turns, places), abs=1e-9)
+        assert row.extra_wait == pytest.approx(replayed_by_hand(turns, places + 1), abs=1e-9)
+        assert row.extra_wait <= row.replay_wait
+
+
+def test_ships_queue_for_a_single_berth(spark):
+    def at(hour):
+        return dt.datetime(2022, 1, 1) + dt.timedelta(hours=hour)
+
+    rows = [("P", "1", 1, at(0), at(0), at(10)), ("P", "1", 2, at(1), at(10), at(14)), ("P", "1", 3, at(1), at(20), at(21))]
+    schema = "cdtup string, id_berco string, id_atracacao long, data_chegada timestamp_ntz, data_atracacao timestamp_ntz, data_desatracacao timestamp_ntz"
+    calls = spark.createDataFrame(rows, schema)
+    assert [tuple(r) for r in queues.replayed_waits(calls).collect()] == [("P", 3, 1, 28 / 3, 22 / 3, 4 / 3)]
+    assert queues.replayed_waits(calls.limit(0)).collect() == []
