@@ -11,7 +11,9 @@ thousand.
 Documents with equal sets are represented by one of them throughout.
 Documents that meet form candidate groups.  Inside a group full shingle sets
 are compared, but never all pairs: each document reached is compared with
-those not reached yet, so a group of copies costs a few passes.  Groups with
+those not reached yet that share one of its rarest shingles.  So a group of
+copies costs a few passes, and pages that only share a template cost no more
+than reading them.  Groups with
 more shingles than a task should hold are cut into blocks, every pair of
 blocks is searched by itself, and the links found are joined again.
 """
@@ -92,18 +94,51 @@ def _shingle_sets(size: int) -> Callable:
     return tidy(sets)
 
 
+def _rarest_first(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, int]:
+    """All members as numbers by how few sets have them, in that order within each set, and how many there are."""
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    ranks = rank[number]
+    first = np.repeat(np.arange(len(sets)) * len(count), sizes)
+    ranks += first
+    ranks.sort()
+    ranks -= first
+    return ranks, len(count)
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set, the number of the set that its group was reached from.
 
-    Sets are linked when ``100 * intersection >= percent * union``.
+    Sets are linked when ``100 * intersection >= percent * union``.  Such sets share
+    one of their rarest members: a set that must have ``n`` of its members in common
+    with another can leave out ``n - 1`` of them, the most frequent ones, and still
+    meets it.  So sets that only share a template are never compared.
     """
-    root = [-1] * len(sets)
     sizes = np.array([len(s) for s in sets])
-    _, dense = np.unique(np.concatenate(sets), return_inverse=True)
-    parts = np.split(dense, np.cumsum(sizes)[:-1])
-    marked = np.zeros(dense.max() + 1, bool)
-    open_ = np.arange(len(sets))
-    flat, begins = dense, np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    ranks, span = _rarest_first(sets, sizes)
+    begins = np.cumsum(sizes) - sizes
+    parts = np.split(ranks, begins[1:])
+    telling = sizes - (percent * sizes + 99) // 100 + 1
+    chosen = np.arange(len(ranks)) - np.repeat(begins, sizes) < np.repeat(telling, sizes)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[chosen]
+    # For each member, the sets that it tells of; those reached are dropped on the way.
+    holders = owners[np.argsort(ranks[chosen], kind="stable")]
+    waiting = np.bincount(ranks[chosen], minlength=span)
+    place = np.cumsum(waiting) - waiting
+    waiting[waiting == 1] = 0
+    root, marked = np.full(len(sets), -1), np.zeros(span, bool)
+
+    def candidates(pivot: int) -> np.ndarray:
+        members, met = parts[pivot][: telling[pivot]], [np.zeros(0, np.int32)]
+        for m in members[waiting[members] > 0].tolist():
+            held = holders[place[m] : place[m] + waiting[m]]
+            held = held[root[held] < 0]
+            waiting[m] = len(held)
+            holders[place[m] : place[m] + len(held)] = held
+            met.append(held)
+        return np.unique(np.concatenate(met))
+
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
@@ -111,23 +146,18 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
         reached = [seed]
         while reached:
             pivot = reached.pop()
-            marked[parts[pivot]] = True
-            common = np.add.reduceat(marked[flat], begins, dtype=np.int64)
-            marked[parts[pivot]] = False
-            union = sizes[pivot] + sizes[open_] - common
-            near = open_[100 * common >= percent * union]
-            for other in near.tolist():
-                if root[other] < 0:
-                    root[other] = seed
-                    reached.append(other)
-            waiting = np.array([root[k] < 0 for k in open_.tolist()])
-            if not waiting.any():
-                return root
-            if waiting.mean() < 0.7:
-                open_ = open_[waiting]
-                flat = np.concatenate([parts[k] for k in open_])
-                begins = np.concatenate([[0], np.cumsum(sizes[open_])[:-1]])
-    return root
+            near = candidates(pivot)
+            smaller, larger = np.minimum(sizes[near], sizes[pivot]), np.maximum(sizes[near], sizes[pivot])
+            near = near[100 * smaller >= percent * larger]
+            if len(near):
+                marked[parts[pivot]] = True
+                members = np.concatenate([parts[k] for k in near])
+                common = np.add.reduceat(marked[members], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                marked[parts[pivot]] = False
+                linked = near[100 * common >= percent * (sizes[pivot] + sizes[near] - common)]
+                root[linked] = seed
+                reached += linked.tolist()
+    return root.tolist()
 
 
 def _links(percent: int) -> Callable:

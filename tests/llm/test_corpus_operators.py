@@ -13,6 +13,7 @@ import time
 import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -126,6 +127,18 @@ def test_near_copies_equal_brute_force(spark, docs, monkeypatch, size, percent,
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_sets_that_share_a_template_stay_apart_without_being_compared(monkeypatch):
+    r = np.random.default_rng(3)
+    template = r.integers(0, 1 << 62, 180, np.uint64)
+    sets = [np.unique(np.concatenate([template, r.integers(0, 1 << 62, 120, np.uint64)])) for _ in range(500)]
+    copy = np.append(sets[7][2:], np.uint64(1 << 62))
+    compared, add = [], np.concatenate
+    monkeypatch.setattr(near_dedup.np, "concatenate", lambda parts, *a, **k: compared.append(len(parts)) or add(parts, *a, **k))
+    root = near_dedup.linked_sets([*sets, np.sort(copy)], 80)
+    assert root == [*range(500), 7]
+    assert sum(compared) < 5 * len(sets)  # pairs would be a hundred times as many
+
+
 def test_dropping_near_copies_keeps_unrelated_rows_without_or_with_shared_ids(spark):
     text, near = prose(150, 21), prose(150, 21) + " more"
     rows = [(1, text), (None, near), (None, prose(90, 22)), (None, None), (2, near), (2, prose(90, 23))]
