@@ -216,13 +216,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
         return spark.read.schema(f"slice long, {stage} array<struct<bucket: int, bits: binary>>").parquet(folder)
 
-    question = "slice long, bucket int, keys binary"
+    question, removed = "slice long, bucket int, keys binary", run_folder(spark, "repeats-removed")
     first = answers(slices.mapInArrow(_ask(length, bits, 0), question), "first")
     met = slices.join(first, "slice", "left")
     second = answers(met.mapInArrow(_ask(length, bits, 1), question), "second")
-    return met.join(second, "slice", "left").mapInArrow(
-        _remove(length, bits), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    left = met.join(second, "slice", "left").mapInArrow(_remove(length, bits), schema)
+    left.write.option("compression", "zstd").parquet(removed)
+    spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(schema).parquet(removed)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
