@@ -156,7 +156,9 @@ def test_least_of_a_common_key_is_aggregated_before_rows_move(spark):
     assert "partial_min" in plan and "Window" not in plan
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("print_bits", [repeats.PRINT_BITS, (8, 12), (0, 0)])
+def test_repeated_passages_equal_brute_force(docs, print_bits):
+    """Few bits make different strings look equal until their bytes are compared."""
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
     want = Counter()
@@ -166,7 +168,7 @@ def test_repeated_passages_equal_brute_force(docs):
             if seen[text[i : i + 200]] > 1:
                 gone[i : i + 200] = b"\1" * 200
         want[doc, len(text), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(text, gone) if not g)] += 1
-    assert Counter((*r[:4], bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()) == want
+    assert Counter((*r[:4], bytes(r.kept)) for r in repeats.remove_repeats(docs, print_bits=print_bits).collect()) == want
 
 
 def test_mixing_meets_budgets_and_loses_nothing(spark):
