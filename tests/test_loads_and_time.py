@@ -13,7 +13,7 @@ from quayside.operators import intervals
 from quayside.operators.scopes import Scope, scoped_totals
 from quayside.plans import calls, jobs, quality
 from quayside.schemas import FILE_TYPES, table_columns
-from quayside.sources.archives import archive_members
+from quayside.sources.archives import archive_members, tables_from_lines
 from quayside.sources.delimited import read_delimited
 from quayside.streaming.jobs import ingest_calls_stream
 from tests.conftest import make_table, write_tables
@@ -67,6 +67,19 @@ def test_long_header_is_read_whole(spark):
     assert all(m["header"].endswith(long + '"') and m["has_data"] for m in members)
 
 
+def test_every_file_may_order_its_columns_differently(spark):
+    file_type, headers = FILE_TYPES["call_times"]
+    names, rows = list(headers.values()), []
+    for n in range(800):
+        order = names[n % len(names) :] + names[: n % len(names)]
+        cells = [str(n) if name == headers["id_atracacao"] else name for name in order]
+        rows.append((2021, file_type, ";".join([*order, f"extra {n}"]), ";".join([*cells, "x"])))
+    lines = spark.createDataFrame(rows, "source_year int, file_type string, header string, line string")
+    got = tables_from_lines(lines, ["call_times"])["call_times"].collect()
+    assert sorted(r.id_atracacao for r in got) == list(range(800))
+    assert all(r[c] == h for r in got for c, h in headers.items() if c != "id_atracacao")
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_clock_changes_do_not_shift_times(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
