@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.changes import row_changes
+from quayside.operators.changes import changed_keys
 from quayside.sources.lake import read_if_stored
 from quayside.sources.workspace import checkpoint_root
 
@@ -34,7 +34,7 @@ class FactHistory:
         """Add the differences between the delivery before and ``fact``."""
         checkpoint_root(self.spark)
         before = fact.limit(0) if delivery == 1 else self.as_of(delivery - 1).select(*fact.columns)
-        changes = row_changes(before, fact, self.keys).select(*self.keys, "change").checkpoint()
+        changes = changed_keys(before, fact, self.keys).select(*self.keys, "change").checkpoint()
         same_key = [fact[k].eqNullSafe(changes[k]) for k in self.keys]
         added = fact.join(changes.where("change <> 'deleted'"), same_key, "left_semi")
         # Ends go first: without its added rows a delivery isn't there yet.

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from quayside.operators.changes import compare_copies, row_changes
+from quayside.operators.changes import changed_keys, compare_copies, row_changes
 from quayside.operators.history import FactHistory
 from quayside.plans import cycle, jobs
 from quayside.plans.reports import monthly_report
@@ -129,6 +129,7 @@ def test_changes_between_versions(spark):
     back = {r.id: r.change for r in row_changes(after, before, ["year", "id"]).collect()}
     assert back == {1: "changed", 2: "changed", 3: "inserted", 4: "changed", 5: "deleted"}
     assert row_changes(before, before, ["year", "id"]).count() == 0
+    assert {r.id: tuple(r)[2:] for r in changed_keys(before, after, ["year", "id"]).collect()} == {k: v[:3] for k, v in got.items()}
 
 
 def test_cells_of_unpacked_files_stay_as_they_are(spark, tmp_path):
