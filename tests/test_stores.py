@@ -150,6 +150,17 @@ def test_cells_of_unpacked_files_stay_as_they_are(spark, tmp_path):
         read_year_files(spark, str(tmp_path))
 
 
+def test_unpacked_files_may_each_have_other_columns(spark, tmp_path):
+    names = list(FILE_TYPES["call_times"][1].values())
+    for n in range(800):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        line = ";".join([str(n)] * (len(names) + 1))
+        (folder / "2022TemposAtracacao.txt").write_text(";".join([*names, f"extra {n}"]) + f"\n{line}\n", encoding="utf-8")
+    got = read_year_files(spark, str(tmp_path), "TemposAtracacao").collect()
+    assert sorted(r.id_atracacao for r in got) == list(range(800))
+
+
 def test_a_large_file_is_read_once_however_it_is_split(spark, tmp_path):
     names = list(FILE_TYPES["call_times"][1].items())
     lines = [";".join(f'"{h}"' for _, h in names)] + [";".join([str(k)] * len(names)) for k in range(20_000)]
