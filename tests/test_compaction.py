@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.sources import compaction
 from quayside.sources.compaction import compact_years, year_files
-from quayside.sources.lake import write_lake
+from quayside.sources.lake import replace_years, write_lake
 
 TARGET = 40_000
 
@@ -93,3 +93,15 @@ def test_a_year_without_rows_stays(spark, tmp_path):
     compaction.replace_years(rows.limit(0), path, [2022])
     compact_years(spark, path)
     assert year_files(spark, path)[2022].count == 1 and spark.read.parquet(path).count() == 1
+
+
+def test_rows_are_not_sorted_to_be_stored_by_year(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "CAST(2021 + id % 3 AS int) AS source_year").coalesce(1)
+    plans = spark._jsparkSession.sharedState().statusStore()
+    for store in (write_lake, lambda df, path: replace_years(df, path, [2021, 2022, 2023])):
+        before = plans.executionsCount()
+        store(rows, str(tmp_path / "fact"))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        written = [plans.executionsList().apply(n).physicalPlanDescription() for n in range(before, plans.executionsCount())]
+        assert written and not any("Sort" in plan for plan in written)
+        assert spark.read.parquet(str(tmp_path / "fact")).count() == 100
