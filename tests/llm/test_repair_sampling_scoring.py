@@ -145,6 +145,33 @@ def test_single_word_scores_are_exact(docs, capacity):
     assert all(g[4] == (g[0] % 7 == 2 and g[0] >= 0) and g[5] == counts.total() and g[6] < 0 for g in got)
 
 
+@pytest.mark.parametrize("capacity", [20, 1_000_000])
+def test_rare_runs_count_as_often_as_they_occur(docs, capacity, monkeypatch):
+    """Runs too rare for the filter have exact counts, also when their texts lie in many slices."""
+    monkeypatch.setattr(language_model, "_SLICE_BYTES", 4_000)
+    rows = docs.collect()
+    counts = Counter()
+    for r in rows:
+        if r.doc_id is None or r.doc_id % 7 != 2:
+            t = tokens_of(r.text)
+            counts.update(tuple(t[k : k + n]) for n in (1, 2, 3) for k in range(len(t) - n + 1))
+    total = sum(n for run, n in counts.items() if len(run) == 1) + 1
+
+    def chance(t: list[str], k: int) -> float:
+        spare, found = 0.0, 0.0
+        for n, weight in ((3, 0.2), (2, 0.3)):
+            spare += weight
+            before = counts[tuple(t[k - n + 1 : k])] if k >= n - 1 else 0
+            if before:
+                found, spare = found + spare * counts[tuple(t[k - n + 1 : k + 1])] / before, 0.0
+        return found + (spare + 0.5) * max(counts[(t[k],)], 1) / total
+
+    got = sorted((r.doc_id or -1, r.n_tokens, r.score) for r in language_model.score_texts(docs, docs["doc_id"] % 7 == 2, capacity).collect())
+    want = sorted((r.doc_id or -1, len(t), sum(math.log10(chance(t, k)) for k in range(len(t)))) for r in rows for t in [tokens_of(r.text)])
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(abs(g[2] - w[2]) <= 0.16 * w[1] for g, w in zip(got, want, strict=True))
+
+
 def test_model_learns_word_order(spark):
     """Made-up phrases that always continue the same way, and the same words shuffled."""
     r = random.Random(8)
