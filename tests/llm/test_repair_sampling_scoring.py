@@ -10,8 +10,10 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -172,6 +174,27 @@ def test_rare_runs_count_as_often_as_they_occur(docs, capacity, monkeypatch):
     assert all(abs(g[2] - w[2]) <= 0.16 * w[1] for g, w in zip(got, want, strict=True))
 
 
+def test_a_slice_of_texts_takes_little_memory():
+    """Two tasks of a worker each hold a slice beside the worker's own memory."""
+    np, pa = language_model.np, language_model.pa
+    # Made-up words of six letters.
+    letters = np.random.default_rng(3).integers(97, 123, (language_model._SLICE_BYTES // 7, 7), dtype=np.uint8)
+    letters[:, 6] = 32
+    texts = pa.table({"slice": [0], "held_out": [False], "text": [letters.tobytes().decode()]})
+    model = language_model.FrequencyFilter(len(letters), 1_000)
+    for _ in language_model.MIXTURE:
+        model.add(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    shared = SimpleNamespace(value=(model, (pa.array([], pa.binary()), np.zeros(0, np.int64))))
+    tracemalloc.start()
+    try:
+        asked = language_model._ask(texts, shared, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(asked["n"].to_pylist()) > 2 * len(letters)
+    assert peak < 150e6, peak
+
+
 def test_model_learns_word_order(spark):
     """Made-up phrases that always continue the same way, and the same words shuffled."""
     r = random.Random(8)
