@@ -24,8 +24,6 @@ _KEPT_POWERS = 1 << 21
 #: Space and the control characters tab to carriage return part words.
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 def _power(which: str, n: int) -> np.ndarray:
@@ -126,7 +124,7 @@ def words(
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z to a-z; all other bytes stay."""
-    return _LOWER[data]
+    return data + ((data - np.uint8(65) < 26).view(np.uint8) << 5)
 
 
 def shingles(

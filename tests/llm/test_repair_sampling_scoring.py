@@ -195,6 +195,14 @@ def test_a_slice_of_texts_takes_little_memory():
     assert peak < 150e6, peak
 
 
+def test_packed_numbers_come_back():
+    np, pa = language_model.np, language_model.pa
+    lists = [np.array(n, np.int64) for n in ([], [0, 0], [1, 255, 256, 0], [2**56 - 1, 2**63 - 1, 7])]
+    packed = pa.chunked_array([[language_model._packed(n) for n in lists]])
+    back = language_model._unpacked(packed, [len(n) for n in lists])
+    assert [n.tolist() for n in back] == [n.tolist() for n in lists]
+
+
 def test_model_learns_word_order(spark):
     """Made-up phrases that always continue the same way, and the same words shuffled."""
     r = random.Random(8)
