@@ -80,6 +80,17 @@ def test_every_file_may_order_its_columns_differently(spark):
     assert all(r[c] == h for r in got for c, h in headers.items() if c != "id_atracacao")
 
 
+def test_picking_an_id_does_not_bind_every_column(spark):
+    file_type, headers = FILE_TYPES["port_calls"]
+    names = list(headers.values())
+    row = (2021, file_type, ";".join(names), ";".join("7" if n == headers["id_atracacao"] else n for n in names))
+    lines = spark.createDataFrame([row], "source_year int, file_type string, header string, line string")
+    calls = tables_from_lines(lines, ["port_calls"])["port_calls"].where("id_atracacao IS NOT NULL")
+    assert [r.id_atracacao for r in calls.collect()] == [7]
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and "transform(" not in plan
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_clock_changes_do_not_shift_times(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
